@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,11 @@ def is_blank(line: Column | str) -> Column:
     return F.coalesce(F.regexp_like(_col(line), F.lit(r"^\s*$")), F.lit(True))
 
 
-def parse_object(line: Column | str) -> Column:
-    """VARIANT of the line when it is exactly one complete JSON object, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit(f',"{_SENTINEL}"]')))
+def _wrapped(line: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_SENTINEL}"]')))
+
+
+def _first_object(wrapped: Column) -> Column:
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     ok = (
         wrapped.isNotNull()
@@ -45,6 +47,31 @@ def parse_object(line: Column | str) -> Column:
     return F.when(ok, first)
 
 
+def parse_object(line: Column | str) -> Column:
+    """VARIANT of the line when it is exactly one complete JSON object, else NULL.
+
+    Prefer :func:`with_parsed_object` when the result is used by several expressions.
+    """
+    return _first_object(_wrapped(_col(line)))
+
+
+def with_parsed_object(df: DataFrame, line: str = "line", obj: str = "_obj", raw: str | None = "_raw") -> DataFrame:
+    """Add the parsed object (``obj``) and, optionally, its values as text (``raw``).
+
+    Each line is parsed once: the parse sits in a one-element generator, which the optimizer
+    cannot inline into the many expressions that read its result.
+    """
+    parts = [_wrapped(F.col(line)).alias("w")]
+    if raw:
+        parts.append(raw_values(line).alias("r"))
+    d = df.select("*", F.explode(F.array(F.struct(*parts))).alias("_p"))
+    cols = [_first_object(F.col("_p.w")).alias(obj)]
+    if raw:
+        cols.append(F.col("_p.r").alias(raw))
+    d = d.select(*df.columns, *cols)
+    return d.select("*", F.explode(F.array(F.col(obj))).alias("_o")).drop(obj).withColumnRenamed("_o", obj)
+
+
 def raw_values(line: Column | str) -> Column:
     """Top-level values of a JSON object line as text (numbers in their written form)."""
     return F.from_json(_col(line), T.MapType(T.StringType(), T.StringType()))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.json import is_blank, parse_object, raw_values, typed_fields
+from starmart.functions.json import is_blank, typed_fields, with_parsed_object
 from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 # userId is declared text, but some producers write it as a JSON number.
@@ -33,8 +33,7 @@ def scan_event_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and a ``line_status`` of 'blank', 'bad' or 'ok'."""
-    obj = parse_object("line")
-    with_obj = lines.withColumn("_obj", obj).withColumn("_raw", F.when(F.col("_obj").isNotNull(), raw_values("line")))
+    with_obj = with_parsed_object(lines, "line", "_obj", "_raw")
     fields, types_ok = typed_fields(F.col("_obj"), F.col("_raw"), EVENT_SCHEMA, NUMERIC_TEXT_FIELDS)
     status = (
         F.when(is_blank("line"), F.lit("blank"))
@@ -71,8 +70,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_log_lines(lines: DataFrame) -> DataFrame:
     """Every delivery of a non-blank line that is not one well-typed event object."""
-    parsed = classify_log_lines(lines.select("log_file", "line_no", "arrived_at", "line", F.col("line").alias("_line")))
-    return parsed.where(F.col("line_status") == "bad").select("log_file", "line_no", "arrived_at", F.col("_line").alias("line"))
+    parsed = classify_log_lines(lines.select("log_file", "line_no", "arrived_at", "line"))
+    return parsed.where(F.col("line_status") == "bad").select("log_file", "line_no", "arrived_at", "line")
 
 
 def first_rows(df: DataFrame, key: list[str], order: list) -> DataFrame:
