@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds to a TIMESTAMP_NTZ holding the UTC wall-clock time; NULL stays NULL."""
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ms), _epoch())
 
 
 def calendar_hour(t: Column) -> Column:

@@ -16,11 +16,8 @@ from starmart.functions.calendar import epoch_ms_to_timestamp, utc_date, week_st
 from starmart.operators.joins import skew_join
 from starmart.operators.staging import PLAY_PAGE
 
-ONE = F.lit(1)
-
-
 def _count() -> Column:
-    return F.count(ONE).cast("bigint")
+    return F.count(F.lit(1)).cast("bigint")
 
 
 def listener(col: str = "userId") -> Column:
