@@ -118,7 +118,9 @@ def build_star_schema(
     checks.check_primary_key({k: written[k] for k in PK_COLUMNS}, PK_COLUMNS).write.mode("overwrite").format("parquet").saveAsTable(report)
     for spec in OUTPUTS:
         _swap_in(spark, wh.name(spec), staged_names[spec.name])
-    return stored_counts(spark, wh), spark.table(report)
+    # Five rows; taken now so the result stays valid after a later run replaces the tables.
+    counts = stored_counts(spark, wh).collect()
+    return spark.createDataFrame(counts, "table_name string, row_count bigint"), spark.table(report)
 
 
 def append_star_schema(
