@@ -36,15 +36,17 @@ def _wrapped(line: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_SENTINEL}"]')))
 
 
-def _first_object(wrapped: Column) -> Column:
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
+def _first_object(wrapped: Column, line: Column) -> Column:
+    # Two elements, the second being the sentinel, means the line held exactly one JSON value;
+    # a JSON value whose text starts with '{' is an object. Only path look-ups on the parsed
+    # value are needed, which keeps the check cheap.
     ok = (
         wrapped.isNotNull()
-        & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.schema_of_variant(first).startswith("OBJECT")
+        & F.regexp_like(line, F.lit(r"^\s*\{"))
     )
-    return F.when(ok, first)
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_object(line: Column | str) -> Column:
@@ -52,7 +54,7 @@ def parse_object(line: Column | str) -> Column:
 
     Prefer :func:`with_parsed_object` when the result is used by several expressions.
     """
-    return _first_object(_wrapped(_col(line)))
+    return _first_object(_wrapped(_col(line)), _col(line))
 
 
 def with_parsed_object(df: DataFrame, line: str = "line", obj: str = "_obj", raw: str | None = "_raw") -> DataFrame:
@@ -65,7 +67,7 @@ def with_parsed_object(df: DataFrame, line: str = "line", obj: str = "_obj", raw
     if raw:
         parts.append(raw_values(line).alias("r"))
     d = df.select("*", F.explode(F.array(F.struct(*parts))).alias("_p"))
-    cols = [_first_object(F.col("_p.w")).alias(obj)]
+    cols = [_first_object(F.col("_p.w"), F.col(line)).alias(obj)]
     if raw:
         cols.append(F.col("_p.r").alias(raw))
     d = d.select(*df.columns, *cols)
@@ -81,16 +83,17 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}" if name.isidentifier() else f"$['{name}']", "variant")
 
 
-def value_kind(v: Column, raw_text: Column) -> Column:
+def kind_of(variant_type: Column, raw_text: Column) -> Column:
     """Kind of one JSON value: 'null', 'integer', 'number', 'string', 'boolean', 'object', 'array'.
 
-    'integer' means an integer token (no fraction, no exponent) that fits in 64 bits; larger
-    integer tokens are 'number'.
+    ``variant_type`` is ``schema_of_variant`` of the value (NULL when absent) and ``raw_text`` its
+    text from :func:`raw_values`. 'integer' means an integer token (no fraction, no exponent)
+    that fits in 64 bits; larger integer tokens are 'number'.
     """
-    s = F.schema_of_variant(v)
+    s = variant_type
     lexical_int = F.coalesce(F.regexp_like(raw_text, F.lit(r"^-?[0-9]+$")), F.lit(False))
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
+        F.when(s.isNull() | (s == "VOID"), F.lit("null"))
         .when(s.isin(*_INT_KINDS) & lexical_int, F.lit("integer"))
         .when(s.isin(*_INT_KINDS) | s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("number"))
         .when(s == "STRING", F.lit("string"))
@@ -101,13 +104,17 @@ def value_kind(v: Column, raw_text: Column) -> Column:
     )
 
 
-def _kind_ok(kind: Column, dtype: T.DataType, v: Column, numeric_text_ok: bool) -> Column:
+def value_kind(v: Column, raw_text: Column) -> Column:
+    """:func:`kind_of` of a VARIANT value."""
+    return kind_of(F.schema_of_variant(v), raw_text)
+
+
+def _kind_ok(kind: Column, dtype: T.DataType, as_int: Column, numeric_text_ok: bool) -> Column:
     if isinstance(dtype, T.StringType):
         allowed = ["null", "string"] + (["integer"] if numeric_text_ok else [])
         return kind.isin(*allowed)
     if isinstance(dtype, T.IntegerType):
-        in_range = F.try_variant_get(v, "$", "int").isNotNull()
-        return (kind == "null") | ((kind == "integer") & in_range)
+        return (kind == "null") | ((kind == "integer") & as_int.isNotNull())
     if isinstance(dtype, T.LongType):
         return kind.isin("null", "integer")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -117,17 +124,24 @@ def _kind_ok(kind: Column, dtype: T.DataType, v: Column, numeric_text_ok: bool)
     return F.lit(True)
 
 
-def typed_fields(obj: Column, raw: Column, schema: T.StructType, numeric_text_fields: tuple[str, ...] = ()) -> tuple[list[Column], Column]:
-    """Extract the schema's fields from a parsed object.
+def with_typed_fields(df: DataFrame, obj: str, raw: str, schema: T.StructType, numeric_text_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Add the schema's fields extracted from the parsed object, and ``_types_ok``.
 
-    Returns the typed field columns (absent keys and JSON null give NULL) and a boolean column
-    that is TRUE when every present value has the JSON kind its declared type allows. Fields in
-    ``numeric_text_fields`` are text but also accept integer numbers, rendered as their digits.
+    Absent keys and JSON null give NULL. ``_types_ok`` is TRUE when every present value has the
+    JSON kind its declared type allows; fields in ``numeric_text_fields`` are text but also
+    accept integer numbers, rendered as their digits. The type of each value is computed once,
+    in its own projection, and the kind rules then read that column.
     """
-    cols, checks = [], []
+    names = [f.name for f in schema.fields]
+    typed = df.select(
+        "*",
+        *[F.schema_of_variant(F.try_variant_get(F.col(obj), f"$.{n}", "variant")).alias(f"_t_{n}") for n in names],
+    )
+    checks = []
     for f in schema.fields:
-        v = _field(obj, f.name)
-        kind = value_kind(v, raw[f.name])
-        checks.append(_kind_ok(kind, f.dataType, v, f.name in numeric_text_fields))
-        cols.append(F.try_variant_get(obj, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
-    return cols, reduce(lambda a, b: a & b, checks)
+        kind = kind_of(F.col(f"_t_{f.name}"), F.col(raw)[f.name])
+        as_int = F.try_variant_get(F.col(obj), f"$.{f.name}", "int")
+        checks.append(_kind_ok(kind, f.dataType, as_int, f.name in numeric_text_fields))
+    values = [F.try_variant_get(F.col(obj), f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields]
+    others = [c for c in df.columns if c not in names]
+    return typed.select(*others, *values, reduce(lambda a, b: a & b, checks).alias("_types_ok"))

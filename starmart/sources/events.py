@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.json import is_blank, typed_fields, with_parsed_object
+from starmart.functions.json import is_blank, with_parsed_object, with_typed_fields
 from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 # userId is declared text, but some producers write it as a JSON number.
@@ -34,15 +34,15 @@ def scan_event_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and a ``line_status`` of 'blank', 'bad' or 'ok'."""
     with_obj = with_parsed_object(lines, "line", "_obj", "_raw")
-    fields, types_ok = typed_fields(F.col("_obj"), F.col("_raw"), EVENT_SCHEMA, NUMERIC_TEXT_FIELDS)
+    typed = with_typed_fields(with_obj, "_obj", "_raw", EVENT_SCHEMA, NUMERIC_TEXT_FIELDS)
     status = (
         F.when(is_blank("line"), F.lit("blank"))
         .when(F.col("_obj").isNull(), F.lit("bad"))
-        .when(types_ok, F.lit("ok"))
+        .when(F.col("_types_ok"), F.lit("ok"))
         .otherwise(F.lit("bad"))
     )
     others = [c for c in lines.columns if c not in EVENT_COLUMNS]
-    return with_obj.select(*fields, *[F.col(c) for c in others], status.alias("line_status"))
+    return typed.select(*EVENT_COLUMNS, *others, status.alias("line_status"))
 
 
 def earliest_delivery(lines: DataFrame, key: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
