@@ -10,7 +10,7 @@ from starmart.jobs.common import log_lines, play_log, read_table, song_catalog,
 from starmart.jobs.star import SONGPLAY_ROWS_SQL, WAREHOUSE
 from starmart.operators import star
 from starmart.plans import ingest
-from starmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, TIME
+from starmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, TIME, USERS
 from starmart.session import run_dir
 from starmart.sources import events as ev
 from starmart.sources import files
@@ -99,9 +99,14 @@ def merge_song_files_into_catalog(spark: SparkSession, tables_dir: str) -> DataF
 def upsert_users_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the saved users dimension with listeners' plays; replaces the stored users table."""
     merged = ingest.merge_user_versions(read_table(spark, tables_dir, "user_snapshot"), play_log(spark, tables_dir))
-    tbl.create_namespaces(spark, ["dimension_tables"])
-    tbl.write_sorted(merged, "dimension_tables.users_latest", ["user_id"])
-    return spark.table("dimension_tables.users_latest")
+    tbl.create_namespaces(spark, WAREHOUSE.namespaces())
+    name = WAREHOUSE.name(USERS)
+    # Written as a new table and swapped in, so a failed write leaves the previous dimension.
+    tbl.drop_tables(spark, [name + "__next"])
+    tbl.write_sorted(merged, name + "__next", ["user_id"])
+    tbl.drop_tables(spark, [name])
+    spark.sql(f"ALTER TABLE {name}__next RENAME TO {name}")
+    return spark.table(name)
 
 
 def merge_time_dim(spark: SparkSession, tables_dir: str) -> DataFrame:

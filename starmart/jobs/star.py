@@ -153,8 +153,12 @@ def build_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Matched plays whose time is NULL are left out; they are reported by ``check_not_null``.
     """
-    fact = star.build_songplays(play_log(spark, tables_dir), song_catalog(spark, tables_dir), buckets=WAREHOUSE.key_buckets)
-    return _write_and_read(spark, fact, SONGPLAYS)
+    log, songs = play_log(spark, tables_dir), song_catalog(spark, tables_dir)
+    fact = star.build_songplays(log, songs, buckets=WAREHOUSE.key_buckets)
+    stored = _write_and_read(spark, fact, SONGPLAYS)
+    dropped = star.null_time_pairs(log, songs).drop("start_time")
+    dropped.write.mode("overwrite").format("parquet").saveAsTable(f"{WAREHOUSE.prefix}staging_tables.songplays_null_time")
+    return stored
 
 
 def strict_match_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
