@@ -285,3 +285,22 @@ def listening_streaks(log: DataFrame) -> DataFrame:
         F.max_by("start", key).alias("streak_start"),
         F.sum("len").cast("int").alias("active_days"),
     )
+
+
+class RepeatedKey(ValueError):
+    """A dimension used in a report has a key on more than one row."""
+
+
+def star_report(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], by: list[str]) -> DataFrame:
+    """Plays and distinct listeners of the fact grouped by dimension attributes.
+
+    ``dims`` maps a name to (dimension frame, key column shared with the fact). A dimension whose
+    key repeats would multiply fact rows, so it is rejected before the join.
+    """
+    out = fact
+    for name, (dim, key) in dims.items():
+        repeated = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(1).count()
+        if repeated:
+            raise RepeatedKey(f"{name}.{key} repeats; join it after choosing one row per key")
+        out = out.join(dim, key, "inner")
+    return out.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("plays"), F.countDistinct("user_id").cast("bigint").alias("listeners"))

@@ -57,3 +57,16 @@ def stage_events(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """
     plays = filter_song_plays(log)
     return plays.select(*EVENT_COLUMNS, *calendar_columns("ts"), *(extra or []))
+
+
+def conform_to_schema(df: DataFrame, schema) -> DataFrame:
+    """Select the schema's columns in order, cast to their declared types (implicit insert cast)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def union_by_name(*frames: DataFrame) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; absent columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

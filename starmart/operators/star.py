@@ -194,3 +194,13 @@ def dim_time(events: DataFrame) -> DataFrame:
     """
     times = filter_song_plays(events).where(F.col("ts").isNotNull()).select("ts").distinct()
     return times.select(*calendar_columns("ts"))
+
+
+def join_events_to_songs(events: DataFrame, songs: DataFrame, on: Sequence[tuple[str, str]] = TITLE_MATCH) -> DataFrame:
+    """Inner many-to-many equi-join of plays to catalog songs (NULL never matches)."""
+    return play_song_pairs(filter_song_plays(events), songs, on)
+
+
+def fact_songplays(events: DataFrame, songs: DataFrame, on: Sequence[tuple[str, str]] = TITLE_MATCH) -> DataFrame:
+    """The songplays fact: join, keep songs with an id and plays with a time, add the key."""
+    return build_songplays(events, songs, on)

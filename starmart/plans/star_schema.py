@@ -148,3 +148,21 @@ def append_star_schema(
     tbl.write_spec(star.dim_users(staged), USERS, wh.name(USERS), "append")
     tbl.write_spec(star.dim_time(staged), TIME, wh.name(TIME), "append")
     return added
+
+
+def load_star_schema(spark: SparkSession, log_path: str, song_path: str, mode: str = "overwrite", wh: StarWarehouse = StarWarehouse()) -> DataFrame:
+    """Load from a tree of JSON-lines logs and a tree of song files.
+
+    ``mode`` 'overwrite' replaces the star schema (and returns the stored row counts);
+    'append' adds the plays of ``log_path`` to the stored one (and returns the added fact rows).
+    """
+    from starmart.sources.events import scan_event_logs
+    from starmart.sources.songs import load_song_catalog
+
+    log = scan_event_logs(spark, log_path)
+    songs = load_song_catalog(spark, song_path).select(*SONG_COLUMNS)
+    if mode == "overwrite":
+        return build_star_schema(spark, log, songs, wh)[0]
+    if mode == "append":
+        return append_star_schema(spark, log, songs, wh)
+    raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")

@@ -132,3 +132,40 @@ def test_export_replaces_only_written_months(spark, sf0001, tmp_path):
     again = {(r.year, r.month): r.rows for r in ingest.export_by_month(one, path).collect()}
     assert again[(2026, 10)] == 5
     assert {k: v for k, v in again.items() if k != (2026, 10)} == {k: v for k, v in full.items() if k != (2026, 10)}
+
+
+def test_load_from_file_trees(spark, tmp_path):
+    import json as _json
+
+    # Made-up log and song files in nested folders.
+    logs = tmp_path / "log_data" / "2026" / "11"
+    logs.mkdir(parents=True)
+    events = [
+        {"page": "NextSong", "song": "Tune", "ts": 1_790_000_000_000, "userId": 5, "level": "free", "sessionId": 1},
+        {"page": "NextSong", "song": "Tune", "ts": 1_790_000_100_000, "userId": "6", "level": "paid", "sessionId": 2},
+        {"page": "Home", "ts": 1_790_000_200_000, "userId": "6", "level": "paid", "sessionId": 2},
+    ]
+    (logs / "2026-11-01-events.json").write_text("\n".join(_json.dumps(e) for e in events) + "\n")
+    songs = tmp_path / "song_data" / "A" / "B"
+    songs.mkdir(parents=True)
+    (songs / "TR1.json").write_text('{"song_id": "S1", "title": "Tune", "artist_id": "A1", "year": 0, "duration": 1.0}')
+    wh = _wh()
+    from starmart.plans.star_schema import load_star_schema
+
+    counts = {r.table_name: r.row_count for r in load_star_schema(spark, str(tmp_path / "log_data"), str(tmp_path / "song_data"), wh=wh).collect()}
+    assert counts == {"songplays": 2, "users": 2, "songs": 1, "artists": 1, "time": 2}
+    added = load_star_schema(spark, str(tmp_path / "log_data"), str(tmp_path / "song_data"), mode="append", wh=wh).collect()
+    assert sorted(r.songplay_id for r in added) == [2, 3]
+
+
+def test_star_report_matches_weekday_report(spark, sf001):
+    from starmart.jobs import star as star_jobs
+    from starmart.operators.reports import RepeatedKey, star_report
+
+    log, songs = play_log(spark, sf001), song_catalog(spark, sf001)
+    fact = star.build_songplays(log, songs)
+    time_dim = star.dim_time(log).select("start_time", "weekday")
+    got = star_report(fact, {"time": (time_dim, "start_time")}, ["weekday", "level"])
+    assert rows_of(got) == rows_of(star_jobs.plays_by_weekday_level(spark, sf001))
+    with pytest.raises(RepeatedKey):
+        star_report(fact, {"users": (star.dim_users(log), "user_id")}, ["gender"])
