@@ -124,24 +124,51 @@ def _kind_ok(kind: Column, dtype: T.DataType, as_int: Column, numeric_text_ok: b
     return F.lit(True)
 
 
+_INT_TYPES = "(TINYINT|SMALLINT|INT|BIGINT)"
+
+
+def _allowed_pattern(dtype: T.DataType, numeric_text_ok: bool) -> str:
+    """Regex over '<variant type>|<I if written as an integer else N>' allowed for a field."""
+    if isinstance(dtype, T.StringType):
+        return r"^(STRING|VOID)\|" + (f"|^{_INT_TYPES}\\|I$" if numeric_text_ok else "")
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return f"^VOID\\||^{_INT_TYPES}\\|I$"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"^VOID\\||^({_INT_TYPES[1:-1]}|DECIMAL.*|DOUBLE|FLOAT)\\|"
+    if isinstance(dtype, T.BooleanType):
+        return r"^(VOID|BOOLEAN)\|"
+    return ".*"
+
+
+def types_ok(obj: Column, raw: Column, schema: T.StructType, numeric_text_fields: tuple[str, ...] = ()) -> Column:
+    """TRUE when every declared field present in the object has a JSON kind its type allows.
+
+    One higher-order expression over the object's entries: each entry's VARIANT type and
+    integer spelling form a short signature that is matched against the field's pattern (keys
+    the schema does not declare are ignored), and INT fields must also fit in 32 bits.
+    """
+    patterns = F.create_map(*[x for f in schema.fields for x in (F.lit(f.name), F.lit(_allowed_pattern(f.dataType, f.name in numeric_text_fields)))])
+    int_fields = F.array(*[F.lit(f.name) for f in schema.fields if isinstance(f.dataType, T.IntegerType)])
+    entries = F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>"))
+
+    def ok(e: Column) -> Column:
+        vtype = F.schema_of_variant(e["value"])
+        spelled_int = F.coalesce(F.regexp_like(raw[e["key"]], F.lit(r"^-?[0-9]+$")), F.lit(False))
+        signature = F.concat(vtype, F.lit("|"), F.when(spelled_int, F.lit("I")).otherwise(F.lit("N")))
+        pattern = F.element_at(patterns, e["key"])
+        fits = ~F.array_contains(int_fields, e["key"]) | (vtype == "VOID") | F.try_variant_get(e["value"], "$", "int").isNotNull()
+        return pattern.isNull() | (F.regexp_like(signature, pattern) & fits)
+
+    return F.coalesce(F.forall(entries, ok), F.lit(False))
+
+
 def with_typed_fields(df: DataFrame, obj: str, raw: str, schema: T.StructType, numeric_text_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add the schema's fields extracted from the parsed object, and ``_types_ok``.
 
-    Absent keys and JSON null give NULL. ``_types_ok`` is TRUE when every present value has the
-    JSON kind its declared type allows; fields in ``numeric_text_fields`` are text but also
-    accept integer numbers, rendered as their digits. The type of each value is computed once,
-    in its own projection, and the kind rules then read that column.
+    Absent keys and JSON null give NULL. ``_types_ok`` is :func:`types_ok`; fields in
+    ``numeric_text_fields`` are text but also accept integer numbers, rendered as their digits.
     """
     names = [f.name for f in schema.fields]
-    typed = df.select(
-        "*",
-        *[F.schema_of_variant(F.try_variant_get(F.col(obj), f"$.{n}", "variant")).alias(f"_t_{n}") for n in names],
-    )
-    checks = []
-    for f in schema.fields:
-        kind = kind_of(F.col(f"_t_{f.name}"), F.col(raw)[f.name])
-        as_int = F.try_variant_get(F.col(obj), f"$.{f.name}", "int")
-        checks.append(_kind_ok(kind, f.dataType, as_int, f.name in numeric_text_fields))
     values = [F.try_variant_get(F.col(obj), f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields]
     others = [c for c in df.columns if c not in names]
-    return typed.select(*others, *values, reduce(lambda a, b: a & b, checks).alias("_types_ok"))
+    return df.select(*others, *values, types_ok(F.col(obj), F.col(raw), schema, numeric_text_fields).alias("_types_ok"))
