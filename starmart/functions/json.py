@@ -12,7 +12,6 @@ tokens as plain digits and renders fractional or exponent tokens with a '.' or '
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,21 +108,6 @@ def value_kind(v: Column, raw_text: Column) -> Column:
     return kind_of(F.schema_of_variant(v), raw_text)
 
 
-def _kind_ok(kind: Column, dtype: T.DataType, as_int: Column, numeric_text_ok: bool) -> Column:
-    if isinstance(dtype, T.StringType):
-        allowed = ["null", "string"] + (["integer"] if numeric_text_ok else [])
-        return kind.isin(*allowed)
-    if isinstance(dtype, T.IntegerType):
-        return (kind == "null") | ((kind == "integer") & as_int.isNotNull())
-    if isinstance(dtype, T.LongType):
-        return kind.isin("null", "integer")
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return kind.isin("null", "integer", "number")
-    if isinstance(dtype, T.BooleanType):
-        return kind.isin("null", "boolean")
-    return F.lit(True)
-
-
 _INT_TYPES = "(TINYINT|SMALLINT|INT|BIGINT)"
 
 
