@@ -114,7 +114,7 @@ _INT_TYPES = "(TINYINT|SMALLINT|INT|BIGINT)"
 def _allowed_pattern(dtype: T.DataType, numeric_text_ok: bool) -> str:
     """Regex over '<variant type>|<I if written as an integer else N>' allowed for a field."""
     if isinstance(dtype, T.StringType):
-        return r"^(STRING|VOID)\|" + (f"|^{_INT_TYPES}\\|I$" if numeric_text_ok else "")
+        return r"^(STRING|VOID)\|" + (f"|^({_INT_TYPES[1:-1]}|DECIMAL.*|DOUBLE|FLOAT)\\|" if numeric_text_ok else "")
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return f"^VOID\\||^{_INT_TYPES}\\|I$"
     if isinstance(dtype, (T.DoubleType, T.FloatType)):

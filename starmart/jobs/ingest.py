@@ -45,16 +45,14 @@ def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed events of the raw lines (earliest delivery of each line); bad lines are quarantined."""
     lines = log_lines(spark, tables_dir)
     tbl.create_namespaces(spark, ["staging_tables"])
-    ev.quarantine_log_lines(lines).write.mode("overwrite").format("parquet").saveAsTable("staging_tables.quarantined_log_lines")
+    tbl.overwrite_table(ev.quarantine_log_lines(lines), "staging_tables.quarantined_log_lines")
     return ev.parse_log_lines(lines)
 
 
 def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery of a raw line that is not one well-typed event object, stored as a table."""
     tbl.create_namespaces(spark, ["staging_tables"])
-    ev.quarantine_log_lines(log_lines(spark, tables_dir)).write.mode("overwrite").format("parquet").saveAsTable(
-        "staging_tables.quarantined_log_lines"
-    )
+    tbl.overwrite_table(ev.quarantine_log_lines(log_lines(spark, tables_dir)), "staging_tables.quarantined_log_lines")
     return spark.table("staging_tables.quarantined_log_lines")
 
 
@@ -92,7 +90,7 @@ def merge_song_files_into_catalog(spark: SparkSession, tables_dir: str) -> DataF
     records = song_records(song_files(spark, tables_dir))
     merged = ingest.merge_song_versions(catalog, records)
     tbl.create_namespaces(spark, ["staging_tables"])
-    tbl.write_sorted(merged, "staging_tables.song_catalog", ["song_id"])
+    tbl.overwrite_table(tbl.sorted_by(merged, ["song_id"]), "staging_tables.song_catalog")
     return spark.table("staging_tables.song_catalog")
 
 
@@ -101,11 +99,7 @@ def upsert_users_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = ingest.merge_user_versions(read_table(spark, tables_dir, "user_snapshot"), play_log(spark, tables_dir))
     tbl.create_namespaces(spark, WAREHOUSE.namespaces())
     name = WAREHOUSE.name(USERS)
-    # Written as a new table and swapped in, so a failed write leaves the previous dimension.
-    tbl.drop_tables(spark, [name + "__next"])
-    tbl.write_sorted(merged, name + "__next", ["user_id"])
-    tbl.drop_tables(spark, [name])
-    spark.sql(f"ALTER TABLE {name}__next RENAME TO {name}")
+    tbl.overwrite_table(tbl.sorted_by(merged, ["user_id"]), name)
     return spark.table(name)
 
 

@@ -291,6 +291,6 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes valid rows and quarantined reasons to two staging tables; returns the reasons."""
     valid, bad = quality.validate_events(play_log(spark, tables_dir))
     tbl.create_namespaces(spark, ["staging_tables"])
-    valid.write.mode("overwrite").format("parquet").saveAsTable("staging_tables.valid_events")
-    bad.write.mode("overwrite").format("parquet").saveAsTable("staging_tables.quarantined_events")
+    tbl.overwrite_table(valid, "staging_tables.valid_events")
+    tbl.overwrite_table(bad, "staging_tables.quarantined_events")
     return spark.table("staging_tables.quarantined_events")

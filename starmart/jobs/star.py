@@ -6,16 +6,18 @@ dialect); the tests compare each job with its statement.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import log_lines, play_log, song_catalog, song_files
+from starmart.jobs.common import log_lines, play_log, song_catalog, song_catalog_with_path, song_files
 from starmart.functions.calendar import epoch_ms_to_timestamp
 from starmart.operators import checks, star
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import join_on
 from starmart.operators.staging import stage_events as _stage_events
 from starmart.plans.star_schema import OUTPUTS, PK_COLUMNS, StarWarehouse, append_star_schema as _append, build_star_schema as _build
-from starmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGED_EVENTS, STAGED_SONGS, TIME, USERS
+from starmart.schemas import ALL_TABLES, ARTISTS, EVENT_COLUMNS, SONG_COLUMNS, SONGPLAYS, SONGS, STAGED_EVENTS, STAGED_SONGS, TIME, USERS, TableSpec
 from starmart.sources import tables as tbl
 from starmart.sources.events import parse_log_lines as _parse_lines
 from starmart.sources.songs import song_records
@@ -154,17 +156,17 @@ def build_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     Matched plays whose time is NULL are left out; they are reported by ``check_not_null``.
     """
     log, songs = play_log(spark, tables_dir), song_catalog(spark, tables_dir)
-    fact = star.build_songplays(log, songs, buckets=WAREHOUSE.key_buckets)
+    fact = star.build_songplays(log, songs)
     stored = _write_and_read(spark, fact, SONGPLAYS)
     dropped = star.null_time_pairs(log, songs).drop("start_time")
-    dropped.write.mode("overwrite").format("parquet").saveAsTable(f"{WAREHOUSE.prefix}staging_tables.songplays_null_time")
+    tbl.overwrite_table(dropped, f"{WAREHOUSE.prefix}staging_tables.songplays_null_time")
     return stored
 
 
 def strict_match_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact built with the stricter match on title, artist name and length."""
     return star.build_songplays(
-        play_log(spark, tables_dir), song_catalog(spark, tables_dir), match=star.STRICT_MATCH, buckets=WAREHOUSE.key_buckets
+        play_log(spark, tables_dir), song_catalog(spark, tables_dir), match=star.STRICT_MATCH
     )
 
 
@@ -190,6 +192,46 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+def reset_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star schema, then replace every table by an empty typed one; returns the rows before and after."""
+    _build(spark, play_log(spark, tables_dir), song_catalog(spark, tables_dir), WAREHOUSE)
+    names = {s: WAREHOUSE.name(s) for s in ALL_TABLES}
+    before = {s: spark.table(n).count() for s, n in names.items()}
+    tbl.drop_namespaces(spark, WAREHOUSE.namespaces())
+    tbl.reset_star_schema(spark, prefix=WAREHOUSE.prefix)
+    rows = [(n, len(spark.table(n).columns), before[s], spark.table(n).count()) for s, n in names.items()]
+    return spark.createDataFrame(rows, "table_name string, column_count int, rows_before bigint, rows_after bigint")
+
+
+def reload_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the star schema, load it again with newly delivered files, and count the rows added and removed per table.
+
+    The second load takes only the warehouse's location from the first. Its songs are the newest version of each delivered
+    file, and the catalog rows of all other files. Surrogate keys are not compared.
+    """
+    log, catalog = play_log(spark, tables_dir), song_catalog_with_path(spark, tables_dir)
+    _build(spark, log, catalog.select(*SONG_COLUMNS), WAREHOUSE)
+    tbl.open_tables(spark, [WAREHOUSE.name(s) for s in OUTPUTS])
+    before = {s: spark.table(WAREHOUSE.name(s)) for s in OUTPUTS}  # each load has its own files, so these stay readable
+    files = song_files(spark, tables_dir)
+    newest = files.groupBy("path").agg(F.max_by("body", "modified").alias("body"))
+    others = catalog.join(files.select(F.col("path").alias("source_path")), "source_path", "left_anti")
+    songs = song_records(newest).select(*SONG_COLUMNS).unionByName(others.select(*SONG_COLUMNS))
+    events = log.select(*EVENT_COLUMNS).unionByName(_parse_lines(log_lines(spark, tables_dir)).select(*EVENT_COLUMNS))
+    _build(spark, events, songs, WAREHOUSE)
+
+    def compared(spec: TableSpec) -> DataFrame:
+        columns = [c for c in spec.columns if c != "songplay_id"]
+        side = lambda df, name: df.select(*columns, F.lit(int(name == "old")).alias("old"), F.lit(int(name == "new")).alias("new"))
+        copies = side(before[spec], "old").unionByName(side(spark.table(WAREHOUSE.name(spec)), "new")).groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+        more = F.greatest(F.col("new") - F.col("old"), F.lit(0))
+        less = F.greatest(F.col("old") - F.col("new"), F.lit(0))
+        return copies.agg(total(F.col("old")).alias("rows_before"), total(F.col("new")).alias("rows_after"), total(more).alias("added"), total(less).alias("removed")).select(F.lit(spec.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(compared, OUTPUTS))
+
+
 def plays_by_weekday_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays and distinct listeners per UTC weekday and subscription level over the fact.
 
@@ -207,7 +249,7 @@ def plays_by_weekday_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_user = plays.groupBy(
         F.weekday(epoch_ms_to_timestamp("ts")).alias("weekday"), "level", F.col("userId").alias("user_id"), F.col("song")
     ).agg(F.count(F.lit(1)).alias("n"))
-    matched = skew_join(per_user, titles, ["song"], ["title"])
+    matched = join_on(per_user, titles, ["song"], ["title"])
     return matched.groupBy("weekday", "level").agg(
         F.sum(F.col("n") * F.col("songs")).cast("bigint").alias("plays"),
         F.countDistinct("user_id").cast("bigint").alias("listeners"),
@@ -227,7 +269,7 @@ def _dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts in the declared NOT NULL columns, with NULL-time plays kept in the fact."""
     log, songs = play_log(spark, tables_dir), song_catalog(spark, tables_dir)
-    fact = star.add_surrogate_key(star.songplay_rows(log, songs, keep_null_time=True))
+    fact = star.number_rows(star.songplay_rows(log, songs, keep_null_time=True))
     tables = {"songplays": fact, **_dims(spark, tables_dir)}
     return checks.check_not_null(tables, {s.name: list(s.required) for s in OUTPUTS})
 

@@ -1,95 +1,17 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equality joins between relations whose key columns have different names.
 
-The fact join matches plays to catalog songs on title, and one title can hold a tenth of all
-plays (more in the worst case). :func:`skew_join` handles that in two ways:
-
-* When the right side has at most ``broadcast_rows`` rows (checked with a bounded count, never
-  assumed), it is broadcast and the left side is never shuffled, so hot keys cost nothing.
-* Otherwise it is a shuffle join in which the keys holding more than ``hot_share`` of the left
-  rows are salted: their left rows are spread over ``salt_buckets`` sub-keys by a deterministic
-  hash of the row, and the matching right rows are replicated once per sub-key. There are at most
-  ``1 / hot_share`` such keys, so the list of hot keys has a proven size bound. Salts come from a
-  hash, not a random number, so a recomputed task after an executor loss yields the same rows.
-
-Adaptive execution's skew-join splitting is a further safety net on top of this.
+One title can hold a tenth of all plays. Spark broadcasts a side that its own size estimate shows to be small; otherwise
+adaptive execution splits the partitions of such keys over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_HOT_SHARE = 0.002
-DEFAULT_SALT_BUCKETS = 32
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """TRUE when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    if max_rows <= 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> list[tuple]:
-    """Key tuples holding more than ``hot_share`` of the non-NULL-key rows of ``df``.
-
-    At most ``1 / hot_share`` tuples can qualify, so collecting them is bounded. Counting is a
-    partial (map-side) aggregation.
-    """
-    keyed = df.select(*keys).where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    limit = int(1 / hot_share) + 1
-    rows = counts.where(F.col("_n") > F.lit(total * hot_share)).orderBy(F.desc("_n")).limit(limit).collect()
-    return [tuple(r[k] for k in keys) for r in rows]
-
-
-def _key_in(cols: Sequence[Column], keys: list[tuple]) -> Column:
-    if not keys:
-        return F.lit(False)
-    if len(cols) == 1:
-        return cols[0].isin([k[0] for k in keys])
-    return F.struct(*cols).isin([F.struct(*[F.lit(v) for v in k]) for k in keys])
-
 
-def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: Sequence[str],
-    right_keys: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Equi-join ``left.left_keys == right.right_keys`` (NULL never matches).
 
-    ``how`` is 'inner' or 'left'. Column names of the two sides must not overlap.
-    """
-    cond = None
-    for lk, rk in zip(left_keys, right_keys):
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    if fits(right, broadcast_rows):
-        return left.join(F.broadcast(right), cond, how)
-    hot = hot_keys(left, left_keys, hot_share)
-    if not hot:
-        return left.join(right, cond, how)
-    left_hot = _key_in([F.col(k) for k in left_keys], hot)
-    right_hot = _key_in([F.col(k) for k in right_keys], hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lsalt = left.withColumn("_lsalt", F.when(left_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"))
-    rsalt = right.withColumn(
-        "_rsalt",
-        F.explode(F.when(right_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    cond = None
-    for lk, rk in zip(list(left_keys) + ["_lsalt"], list(right_keys) + ["_rsalt"]):
-        c = lsalt[lk] == rsalt[rk]
-        cond = c if cond is None else cond & c
-    return lsalt.join(rsalt, cond, how).drop("_lsalt", "_rsalt")
+def join_on(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join where ``left_keys`` equal ``right_keys`` pairwise; NULL never matches."""
+    return left.join(right, reduce(Column.__and__, (left[a] == right[b] for a, b in zip(left_keys, right_keys))), how)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import epoch_ms_to_timestamp, utc_date, week_start
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import join_on
 from starmart.operators.staging import PLAY_PAGE
 
 def _count() -> Column:
@@ -44,7 +44,7 @@ def fact_per(log: DataFrame, songs: DataFrame, play_keys: list[str], song_keys:
     """
     p = plays_of(log, True).groupBy("song", *play_keys).agg(_count().alias("_np"))
     s = catalog_titles(songs, *song_keys).groupBy("title", *song_keys).agg(_count().alias("_ns"))
-    j = skew_join(p, s.withColumnRenamed("title", "_title"), ["song"], ["_title"])
+    j = join_on(p, s.withColumnRenamed("title", "_title"), ["song"], ["_title"])
     return j.groupBy(*play_keys, *song_keys).agg(F.sum(F.col("_np") * F.col("_ns")).cast("bigint").alias("n"))
 
 
@@ -138,7 +138,7 @@ def churned_users(log: DataFrame) -> DataFrame:
         .agg(F.min("ts").alias("cancelled_at"))
     )
     rows = log.where(listener().isNotNull() & F.col("ts").isNotNull()).select("userId", "ts", "page", "level")
-    j = skew_join(rows, cancels.withColumnRenamed("userId", "_uid"), ["userId"], ["_uid"])
+    j = join_on(rows, cancels.withColumnRenamed("userId", "_uid"), ["userId"], ["_uid"])
     before = F.col("ts") < F.col("cancelled_at")
     agg = j.groupBy("userId", "cancelled_at").agg(
         F.count_if(before & (F.col("page") == PLAY_PAGE)).cast("bigint").alias("plays_before"),
@@ -250,7 +250,7 @@ def artist_attribute_conflicts(songs: DataFrame) -> DataFrame:
 def length_duration_mismatch(log: DataFrame, songs: DataFrame, tolerance: float = 1.0) -> DataFrame:
     p = plays_of(log).where(F.col("length").isNotNull()).groupBy("song", "length").agg(_count().alias("_np"))
     s = catalog_titles(songs, "song_id", "duration").where(F.col("duration").isNotNull()).groupBy("title", "song_id", "duration").agg(_count().alias("_ns"))
-    j = skew_join(p, s.withColumnRenamed("title", "_title"), ["song"], ["_title"])
+    j = join_on(p, s.withColumnRenamed("title", "_title"), ["song"], ["_title"])
     diff = F.abs(F.col("length") - F.col("duration"))
     bad = j.where(diff > F.lit(tolerance))
     return bad.groupBy("song_id").agg(F.sum(F.col("_np") * F.col("_ns")).cast("bigint").alias("mismatched"), F.max(diff).alias("max_abs_diff"))

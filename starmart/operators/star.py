@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_columns
-from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, skew_join
+from starmart.operators.joins import join_on
 from starmart.operators.staging import filter_song_plays
 from starmart.schemas import SONGPLAYS
 
@@ -40,7 +40,6 @@ def play_song_pairs(
     match: Sequence[tuple[str, str]] = TITLE_MATCH,
     play_columns: Sequence[str] | None = None,
     song_columns: Sequence[str] = ("song_id", "artist_id"),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per (play, catalog song) pair agreeing on every ``match`` field.
 
@@ -58,7 +57,7 @@ def play_song_pairs(
         *[F.col(s).alias(f"_m_{s}") for _, s in match],
         *[F.col(c) for c in song_columns],
     )
-    joined = skew_join(left, right, play_keys, [f"_m_{s}" for _, s in match], "inner", broadcast_rows=broadcast_rows)
+    joined = join_on(left, right, play_keys, [f"_m_{s}" for _, s in match], "inner")
     return joined.select(*play_columns, *song_columns)
 
 
@@ -81,7 +80,6 @@ def songplay_rows(
     songs: DataFrame,
     match: Sequence[tuple[str, str]] = TITLE_MATCH,
     keep_null_time: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fact rows (no key) from raw or staged events and the staged catalog.
 
@@ -92,7 +90,7 @@ def songplay_rows(
     if not keep_null_time:
         plays = plays.where(F.col("ts").isNotNull())
     cols = ["ts", "userId", "level", "sessionId", "location", "userAgent"]
-    pairs = play_song_pairs(plays, songs, match, play_columns=cols, broadcast_rows=broadcast_rows)
+    pairs = play_song_pairs(plays, songs, match, play_columns=cols)
     return fact_rows(pairs)
 
 
@@ -134,17 +132,14 @@ def add_surrogate_key(
     return numbered.drop("_bucket", "_before", "_base")
 
 
-def build_songplays(
-    events: DataFrame,
-    songs: DataFrame,
-    match: Sequence[tuple[str, str]] = TITLE_MATCH,
-    buckets: int = 256,
-    start: int = 0,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def number_rows(df: DataFrame, start: int = 0, name: str = "songplay_id") -> DataFrame:
+    """Give each row a unique id from ``start`` on, with gaps, as it is written: no row moves for it."""
+    return df.withColumn(name, F.monotonically_increasing_id() + F.lit(start).cast("bigint"))
+
+
+def build_songplays(events: DataFrame, songs: DataFrame, match: Sequence[tuple[str, str]] = TITLE_MATCH, start: int = 0) -> DataFrame:
     """The songplays fact with its surrogate key, columns in table order."""
-    rows = songplay_rows(events, songs, match, broadcast_rows=broadcast_rows)
-    return add_surrogate_key(rows, buckets=buckets, start=start).select(*FACT_COLUMNS)
+    return number_rows(songplay_rows(events, songs, match), start).select(*FACT_COLUMNS)
 
 
 def dim_users(events: DataFrame) -> DataFrame:

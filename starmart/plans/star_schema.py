@@ -1,9 +1,8 @@
 """Load, append and export the star schema.
 
 :func:`build_star_schema` stages both sources as tables, derives the fact and the four
-dimensions from the staged tables, checks them, and only then replaces the stored tables. Each
-output is first written as ``<table>__next``; the old tables are swapped out only after every
-output and every check has succeeded, so a failed run leaves the previous load in place.
+dimensions from the staged tables, checks them, and only then replaces the stored tables, all at
+once: a run that fails or stops before that leaves the previous load in place.
 
 :func:`append_star_schema` adds a batch of new plays: fact ids continue above the stored maximum
 and ``users`` and ``time`` receive the batch's distinct rows by insert, without rewriting.
@@ -38,8 +37,6 @@ class StarWarehouse:
     """Where the star schema lives: namespaces get ``prefix`` in front of their names."""
 
     prefix: str = ""
-    fact_buckets: int = SONGPLAYS.buckets
-    key_buckets: int = 256
 
     def name(self, spec: TableSpec) -> str:
         return f"{self.prefix}{spec.namespace}.{spec.name}"
@@ -52,15 +49,10 @@ OUTPUTS = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 PK_COLUMNS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
 
 
-def _swap_in(spark: SparkSession, final: str, staged: str) -> None:
-    tbl.drop_tables(spark, [final])
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {final}")
-
-
 def derive_outputs(staged_events: DataFrame, staged_songs: DataFrame, wh: StarWarehouse, start: int = 0) -> dict[str, DataFrame]:
     """The five star tables computed from the staged events and songs."""
     return {
-        "songplays": star.build_songplays(staged_events, staged_songs, buckets=wh.key_buckets, start=start),
+        "songplays": star.build_songplays(staged_events, staged_songs, start=start),
         "users": star.dim_users(staged_events),
         "songs": star.dim_songs(staged_songs),
         "artists": star.dim_artists(staged_songs),
@@ -72,8 +64,8 @@ def stage_sources(spark: SparkSession, log: DataFrame, songs: DataFrame, wh: Sta
     """Write the staged events and staged songs tables and return them read back."""
     tbl.create_namespaces(spark, wh.namespaces())
     ev_name, so_name = wh.name(STAGED_EVENTS), wh.name(STAGED_SONGS)
-    tbl.write_spec(stage_events(log), STAGED_EVENTS, ev_name, "overwrite")
-    tbl.write_spec(songs.select(*SONG_COLUMNS), STAGED_SONGS, so_name, "overwrite")
+    tbl.write_spec(stage_events(log), STAGED_EVENTS, ev_name)
+    tbl.write_spec(songs.select(*SONG_COLUMNS), STAGED_SONGS, so_name)
     return spark.table(ev_name), spark.table(so_name)
 
 
@@ -104,20 +96,14 @@ def build_star_schema(
     """
     ev, so = stage_sources(spark, log, songs, wh)
     outputs = derive_outputs(ev, so, wh)
-    staged_names = {}
-    for spec in OUTPUTS:
-        nxt = wh.name(spec) + "__next"
-        tbl.drop_tables(spark, [nxt])
-        tbl.write_spec(outputs[spec.name], spec, nxt, "overwrite")
-        staged_names[spec.name] = nxt
-    written = {n: spark.table(t) for n, t in staged_names.items()}
+    versions = {spec.name: tbl.write_spec_version(outputs[spec.name], spec, wh.name(spec)) for spec in OUTPUTS}
+    written = {n: spark.read.parquet(v["path"]) for n, v in versions.items()}
     nulls = checks.check_not_null(written, {s.name: list(s.required) for s in OUTPUTS})
     if reject_nulls:
         checks.reject_nulls(nulls)
     report = f"{wh.prefix}{STAGED_EVENTS.namespace}.dimension_key_repeats"
-    checks.check_primary_key({k: written[k] for k in PK_COLUMNS}, PK_COLUMNS).write.mode("overwrite").format("parquet").saveAsTable(report)
-    for spec in OUTPUTS:
-        _swap_in(spark, wh.name(spec), staged_names[spec.name])
+    repeats = tbl.write_version(checks.check_primary_key({k: written[k] for k in PK_COLUMNS}, PK_COLUMNS), report)
+    tbl.publish(spark, [*versions.values(), repeats])
     # Five rows; taken now so the result stays valid after a later run replaces the tables.
     counts = stored_counts(spark, wh).collect()
     return spark.createDataFrame(counts, "table_name string, row_count bigint"), spark.table(report)
@@ -136,17 +122,18 @@ def append_star_schema(
     would leave them); ``songs`` and ``artists`` are unchanged.
     """
     fact_name = wh.name(SONGPLAYS)
+    tbl.open_tables(spark, [wh.name(s) for s in OUTPUTS])
     current_max = spark.table(fact_name).agg(F.max("songplay_id")).first()[0]
     start = 0 if current_max is None else int(current_max) + 1
     staged = stage_events(new_log)
     rows = star.songplay_rows(staged, songs)
-    added = star.add_surrogate_key(rows, buckets=wh.key_buckets, start=start).select(*star.FACT_COLUMNS)
+    added = star.number_rows(rows, start).select(*star.FACT_COLUMNS)
     shared_dir(spark)
     # Materialise the ids once so the fact append and the returned rows agree.
     added = added.checkpoint(eager=True)
-    tbl.write_spec(added, SONGPLAYS, fact_name, "append")
-    tbl.write_spec(star.dim_users(staged), USERS, wh.name(USERS), "append")
-    tbl.write_spec(star.dim_time(staged), TIME, wh.name(TIME), "append")
+    tbl.append_table(star.dim_users(staged), wh.name(USERS))
+    tbl.append_table(star.dim_time(staged), wh.name(TIME))
+    tbl.append_table(added, fact_name)
     return added
 
 

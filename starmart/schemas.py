@@ -77,7 +77,7 @@ LOG_LINE_SCHEMA = T.StructType(
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A star-schema table: its columns, declared key, NOT NULL columns and storage layout."""
 

@@ -4,12 +4,19 @@ The fact table is stored bucketed by ``user_id`` and sorted by ``start_time`` wi
 so per-user work on it needs no exchange and time filters can skip row groups; each dimension is
 range-partitioned and sorted by its key. Parquet tables cannot declare primary keys or enforce
 NOT NULL, which is why :mod:`starmart.operators.checks` exists.
+
+Every overwrite writes a new folder under the warehouse and then publishes it with one small file, which names the
+folder of each table written together. So a stopped load leaves the earlier tables as they were, all tables of a load change
+at once, and :func:`open_tables` finds them again in a later session.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,34 +42,63 @@ def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {_q(n)}")
 
 
-def table_ddl(spec: TableSpec, name: str | None = None) -> str:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in spec.schema.fields)
-    ddl = f"CREATE TABLE {_q(name or spec.qualified())} ({cols}) USING parquet"
-    if spec.bucket_by:
-        ddl += f" CLUSTERED BY ({', '.join(spec.bucket_by)})"
-        if spec.sort_by:
-            ddl += f" SORTED BY ({', '.join(spec.sort_by)})"
-        ddl += f" INTO {spec.buckets} BUCKETS"
-    return ddl
+VERSION = "version bigint, name string, path string, columns string, layout string"
 
 
-def create_tables(spark: SparkSession, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
-    """Create empty typed tables; fails if one already exists."""
-    for spec in specs:
-        spark.sql(table_ddl(spec))
+def warehouse_dir(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/versions"
 
 
-def reset_star_schema(spark: SparkSession, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
-    """Drop and recreate the namespaces and all tables."""
+def write_version(df: DataFrame, name: str, bucket_by: Iterable[str] = (), sort_by: Iterable[str] = (), buckets: int = 0) -> dict[str, str]:
+    """Write ``df`` to a new folder for table ``name``; readers see it once it is published."""
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    path, layout = f"{warehouse_dir(spark)}/{name}/{version}", ""
+    if buckets:
+        keys, order = list(bucket_by), list(sort_by)
+        unpublished = f"{name}_{version}"
+        df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*order).option("path", path).saveAsTable(unpublished)
+        drop_tables(spark, [unpublished])  # its files stay
+        layout = f"CLUSTERED BY ({', '.join(keys)}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"
+    else:
+        df.write.parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return {"name": name, "path": path, "columns": columns, "layout": layout}
+
+
+def publish(spark: SparkSession, versions: Iterable[dict[str, str]]) -> None:
+    """Make written folders the current contents of their tables, all at once."""
+    rows = [{"version": time.time_ns(), **v} for v in versions]
+    spark.createDataFrame(rows, VERSION).coalesce(1).write.mode("append").json(f"{warehouse_dir(spark)}/current")
+    for row in rows:
+        register(spark, row)
+
+
+def register(spark: SparkSession, row: dict[str, str]) -> None:
+    """Enter a table into the session's catalog; its files are not touched."""
+    drop_tables(spark, [row["name"]])
+    spark.sql(f"CREATE TABLE {_q(row['name'])} ({row['columns']}) USING parquet {row['layout']} LOCATION '{row['path']}'")
+
+
+def open_tables(spark: SparkSession, names: Iterable[str]) -> list[str]:
+    """Enter the published tables among ``names`` into the catalog of a new session; returns those found."""
+    try:
+        current = spark.read.schema(VERSION).json(f"{warehouse_dir(spark)}/current")
+    except AnalysisException:  # nothing was ever published
+        return []
+    latest = current.where(F.col("name").isin(list(names))).groupBy("name").agg(F.max_by(F.struct("path", "columns", "layout"), "version").alias("t"))
+    found = [r.asDict() for r in latest.select("name", "t.*").collect()]
+    for row in found:
+        if not table_exists(spark, row["name"]):
+            create_namespaces(spark, [row["name"].rpartition(".")[0]] if "." in row["name"] else [])
+            register(spark, row)
+    return [row["name"] for row in found]
+
+
+def reset_star_schema(spark: SparkSession, specs: Iterable[TableSpec] = ALL_TABLES, prefix: str = "") -> None:
+    """Replace all tables of the star schema by empty typed ones."""
     specs = list(specs)
-    namespaces = sorted({s.namespace for s in specs})
-    drop_namespaces(spark, namespaces)
-    create_namespaces(spark, namespaces)
-    create_tables(spark, specs)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+    create_namespaces(spark, sorted({prefix + s.namespace for s in specs}))
+    publish(spark, [write_version(spark.createDataFrame([], s.schema), f"{prefix}{s.qualified()}", s.bucket_by, s.sort_by, s.buckets if s.bucket_by else 0) for s in specs])
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -75,48 +111,32 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-
+    publish(df.sparkSession, [write_version(df, name)])
 
-def append_table(df: DataFrame, name: str, columns: list[str] | None = None) -> None:
-    """``INSERT INTO name SELECT ...``: by column list when given, else by position."""
-    if columns is not None:
-        target = [f.name for f in df.sparkSession.table(name).schema.fields]
-        df = df.select(*[F.col(c) if c in columns else F.lit(None).alias(c) for c in target])
-    df.write.insertInto(name)
 
+def append_table(df: DataFrame, name: str) -> None:
+    """Add rows to a stored table by column name; columns that ``df`` lacks become NULL."""
+    target = df.sparkSession.table(name).schema.fields
+    df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target]).write.insertInto(name)
 
-def write_bucketed(df: DataFrame, name: str, key: list[str], sort: list[str], buckets: int, mode: str = "overwrite") -> None:
-    """Store ``df`` bucketed by ``key`` and sorted by ``sort`` within each bucket.
-
-    No repartition by the bucket key precedes the write: each task writes its share of every
-    bucket, so one very large user cannot concentrate the write in a single task.
-    """
-    w = df.write.format("parquet").bucketBy(buckets, *key).sortBy(*sort)
-    if mode == "append" and table_exists(df.sparkSession, name):
-        df.write.insertInto(name)
-        return
-    w.mode(mode).saveAsTable(name)
 
+def sorted_by(df: DataFrame, key: list[str]) -> DataFrame:
+    """Range-partitioned and sorted by ``key``, for narrow minimum and maximum statistics per file."""
+    return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in key]).sortWithinPartitions(*key)
 
-def write_sorted(df: DataFrame, name: str, key: list[str], mode: str = "overwrite") -> None:
-    """Store ``df`` range-partitioned and sorted by ``key`` (min/max statistics per file)."""
-    out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in key]).sortWithinPartitions(*key)
-    if mode == "append" and table_exists(df.sparkSession, name):
-        out.write.insertInto(name)
-        return
-    out.write.mode(mode).format("parquet").saveAsTable(name)
 
+def write_spec_version(df: DataFrame, spec: TableSpec, name: str) -> dict[str, str]:
+    """Write a new version of the table that a spec describes, in the spec's layout.
 
-def write_spec(df: DataFrame, spec: TableSpec, name: str | None = None, mode: str = "overwrite") -> None:
-    """Write a frame into the table a spec describes, with the spec's layout."""
-    name = name or spec.qualified()
+    No repartition by the bucket key precedes a bucketed write: each task writes its share of every bucket, so one very
+    large user cannot concentrate the write in a single task.
+    """
     df = conform(df, spec)
     if spec.bucket_by:
-        write_bucketed(df, name, list(spec.bucket_by), list(spec.sort_by), spec.buckets, mode)
-    elif spec.sort_by:
-        write_sorted(df, name, list(spec.sort_by), mode)
-    elif mode == "append" and table_exists(df.sparkSession, name):
-        df.write.insertInto(name)
-    else:
-        df.write.mode(mode).format("parquet").saveAsTable(name)
+        return write_version(df, name, spec.bucket_by, spec.sort_by, spec.buckets)
+    return write_version(sorted_by(df, list(spec.sort_by)) if spec.sort_by else df, name)
+
+
+def write_spec(df: DataFrame, spec: TableSpec, name: str | None = None) -> None:
+    """Replace the table that a spec describes."""
+    publish(df.sparkSession, [write_spec_version(df, spec, name or spec.qualified())])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_columns, epoch_ms_to_timestamp
 from starmart.operators import star
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import join_on
 from starmart.operators.ordered import previous_value
 from starmart.operators.staging import stage_events
 from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SONG_SCHEMA
@@ -117,25 +117,22 @@ def test_strict_match_needs_artist_and_length(spark):
     assert star.songplay_rows(log, songs).count() == 4
 
 
-def test_surrogate_key_does_not_depend_on_partitioning(spark, sf0001):
+def test_fact_ids_are_unique_and_rows_do_not_depend_on_partitioning(spark, sf0001):
     from starmart.jobs.common import play_log, song_catalog
 
     log, songs = play_log(spark, sf0001), song_catalog(spark, sf0001)
     a = star.build_songplays(log.repartition(1), songs).collect()
-    b = star.build_songplays(log.repartition(7, "sessionId"), songs.repartition(3)).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    ids = sorted(r.songplay_id for r in a)
-    assert ids == list(range(len(ids)))
+    b = star.build_songplays(log.repartition(7, "sessionId"), songs.repartition(3), start=50).collect()
+    rows = lambda found: sorted(str(tuple(r)[1:]) for r in found)
+    assert rows(a) == rows(b)
+    assert len({r.songplay_id for r in b}) == len(b) and min(r.songplay_id for r in b) >= 50
 
 
-def test_salted_join_equals_broadcast_join(spark):
+def test_join_on_one_very_common_key(spark):
     # Made-up skew: one key holds most left rows.
     left = spark.createDataFrame([("hot" if i % 3 else f"k{i % 17}", i) for i in range(3000)] + [(None, -1)], "k string, v int")
     right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d")], "rk string, r string")
-    b = skew_join(left, right, ["k"], ["rk"])
-    s = skew_join(left, right, ["k"], ["rk"], broadcast_rows=0, hot_share=0.01, salt_buckets=8)
-    assert sorted(map(tuple, b.collect())) == sorted(map(tuple, s.collect()))
-    assert b.count() == 2 * 2000 + sum(1 for i in range(3000) if i % 3 == 0 and i % 17 == 1)
+    assert join_on(left, right, ["k"], ["rk"]).count() == 2 * 2000 + sum(1 for i in range(3000) if i % 3 == 0 and i % 17 == 1)
 
 
 def test_previous_value_equals_plain_lag(spark):
