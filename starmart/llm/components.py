@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it is linked with over any number of the links ``a``, ``b``.
 
-    In each round every node joins its least neighbour, and the links are drawn anew between what is left. This ends when no
-    link is left, after about as many rounds as the logarithm of the longest chain. Links and labels are checkpointed each round.
+    In each round every node joins the neighbour of least rank, and the links are drawn anew between what is left, until none is
+    left. Ranks are hashes, so about half of the nodes go in each round, however long the chains are. Links and labels are
+    checkpointed each round.
     """
-    links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    ranked = lambda node: F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("id"))
+    links = links.where("a != b").select(ranked("a").alias("a"), ranked("b").alias("b"))
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("x"))
@@ -21,4 +24,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = labels.join(at("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component")).checkpoint()
         moved = links.join(at("a", "to_a"), "a").join(at("b", "to_b"), "b").where("to_a != to_b")
         links = moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
-    return labels
+    least = labels.groupBy("component").agg(F.min("node.id").alias("least"))
+    return labels.join(least, "component").select(F.col("node.id").alias("node"), F.col("least").alias("component"))
