@@ -20,10 +20,10 @@ def test_shortages_go_to_siblings_first(spark):
 def test_mix_meets_the_budgets(spark):
     rows = [(i, "w " * (i % 7), "en" if i % 4 else None, f"s{i % 3}") for i in range(6000)] + [(None, "w", "en", "s0"), (1, None, "en", "s0")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    drawn = mix(docs, ["lang", "source"], {"source": {"s1": 2, "s2": 0}}, words(), total_share=0.5, epochs=2).collect()
-    total = sum(len((r[1] or "").split()) for r in rows if r[3] != "s2") + sum(len((r[1] or "").split()) for r in rows if r[3] == "s2")
+    drawn = mix(docs, ["lang", "source"], {"source": {"s1": 2, "s2": 0}}, words(), total_share=0.4, epochs=2).collect()
+    total = sum(len((r[1] or "").split()) for r in rows)
     of = lambda lang, source: sum(r.n_tokens for r in drawn if (r.lang, r.source) == (lang, source))
-    assert sum(r.n_tokens for r in drawn) == pytest.approx(total / 2, abs=40)
+    assert sum(r.n_tokens for r in drawn) == pytest.approx(0.4 * total, abs=40)
     assert of("en", "s2") == 0 and of(None, "s1") == pytest.approx(2 * of(None, "s0"), abs=20)
     assert len({(r.doc_id, r.epoch) for r in drawn}) == len(drawn) and {r.epoch for r in drawn} == {0, 1}
     assert mix(docs.limit(0), ["lang"], {}, words()).count() == 0
