@@ -28,8 +28,9 @@ def _q(name: str) -> str:
 
 
 def create_namespaces(spark: SparkSession, names: Iterable[str] = NAMESPACES) -> None:
+    """Create missing namespaces, each with a new folder: dropping one deletes its folder, which must hold nothing older."""
     for n in names:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_q(n)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_q(n)} LOCATION '{warehouse_dir(spark)}/namespaces/{uuid.uuid4().hex}'")
 
 
 def drop_namespaces(spark: SparkSession, names: Iterable[str] = NAMESPACES) -> None:

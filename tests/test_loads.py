@@ -169,3 +169,15 @@ def test_star_report_matches_weekday_report(spark, sf001):
     assert rows_of(got) == rows_of(star_jobs.plays_by_weekday_level(spark, sf001))
     with pytest.raises(RepeatedKey):
         star_report(fact, {"users": (star.dim_users(log), "user_id")}, ["gender"])
+
+
+def test_reset_leaves_empty_tables_and_older_files(spark, sf0001):
+    prefix = f"t{uuid.uuid4().hex[:8]}_"
+    wh = StarWarehouse(prefix=prefix)
+    build_star_schema(spark, play_log(spark, sf0001), song_catalog(spark, sf0001), wh)
+    earlier = spark.table(wh.name(TIME))
+    rows = earlier.count()
+    tbl.drop_namespaces(spark, wh.namespaces())
+    tbl.reset_star_schema(spark, prefix=prefix)
+    assert spark.table(wh.name(TIME)).count() == 0 and spark.table(wh.name(TIME)).columns == TIME.columns
+    assert earlier.count() == rows > 0
