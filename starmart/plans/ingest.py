@@ -43,12 +43,8 @@ def merge_song_versions(catalog: DataFrame, records: DataFrame) -> DataFrame:
     return picked.select("song_id", *[F.col(f"v.{c}").alias(c) for c in MERGED_SONG_COLUMNS[1:]])
 
 
-def merge_user_versions(snapshot: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per user id with the attributes of its latest version.
-
-    Versions are the saved rows (time ``updated_at``) and every play with a user id and a time
-    (time = ``ts`` as a UTC instant). Ties: 'paid' first, then greatest names and gender.
-    """
+def user_versions(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+    """What was known of each user and when: the saved rows at ``updated_at``, and every play with a user id and a time at its ``ts``."""
     saved = snapshot.select("user_id", "first_name", "last_name", "gender", "level", F.col("updated_at").cast("timestamp"))
     plays = log.where((F.col("page") == "NextSong") & F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
         F.col("userId").alias("user_id"),
@@ -58,9 +54,14 @@ def merge_user_versions(snapshot: DataFrame, log: DataFrame) -> DataFrame:
         "level",
         F.timestamp_millis("ts").alias("updated_at"),
     )
-    v = saved.unionByName(plays)
+    return saved.unionByName(plays)
+
+
+def merge_user_versions(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per user id with the attributes of its latest version. Ties: 'paid' first, then greatest names and gender."""
     order = F.struct("updated_at", (F.col("level") == "paid").alias("paid"), "first_name", "last_name", "gender")
-    picked = v.groupBy("user_id").agg(F.max_by(F.struct("first_name", "last_name", "gender", "level", "updated_at"), order).alias("r"))
+    latest = F.max_by(F.struct("first_name", "last_name", "gender", "level", "updated_at"), order)
+    picked = user_versions(snapshot, log).groupBy("user_id").agg(latest.alias("r"))
     return picked.select("user_id", "r.first_name", "r.last_name", "r.gender", "r.level", "r.updated_at")
 
 
