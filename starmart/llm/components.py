@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def rank(node: str) -> Column:
+    """The order in which nodes are joined. Links from the least of a group to its others join them in one round."""
+    return F.xxhash64(node)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it is linked with over any number of the links ``a``, ``b``.
 
@@ -13,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     left. Ranks are hashes, so about half of the nodes go in each round, however long the chains are. Links and labels are
     checkpointed each round.
     """
-    ranked = lambda node: F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("id"))
+    ranked = lambda node: F.struct(rank(node).alias("rank"), F.col(node).alias("id"))
     links = links.where("a != b").select(ranked("a").alias("a"), ranked("b").alias("b"))
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
+from starmart.llm.components import connected_components, rank
 
 SKETCH = 64
 # The least share of equal values in two sketches. For similar documents (0.8), the chance of less is about one in 10^8.
@@ -109,20 +109,20 @@ def likely(x: int, sketch: np.ndarray, full: np.ndarray) -> np.ndarray:
     return both >= OVERLAP * union
 
 
-def links_in_tile(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Enough pairs of documents with ``percent`` similarity or more to connect all that such pairs connect."""
+def groups_in_tile(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Per document, the place of the one that stands for all that pairs of ``percent`` similarity or more connect it with."""
     n = len(sets)
     sketch = np.full((n, SKETCH), 2**64 - 1, np.uint64)
     for i, s in enumerate(sets):
         sketch[i, : len(s)] = s[:SKETCH]
     sizes = np.array([len(s) for s in sets])
     starts, values = np.cumsum(sizes) - sizes, np.concatenate(sets)
-    group, open_, found = np.arange(n), np.ones(n, bool), []
+    group, open_ = np.arange(n), np.ones(n, bool)
     while True:
         largest = np.bincount(group).argmax()
         waiting = np.flatnonzero(open_ & (group != largest))
         if not len(waiting):
-            return found
+            return group
         x = waiting[0]
         open_[x] = False
         near = np.flatnonzero(likely(x, sketch, sizes >= SKETCH) & (group != group[x]))
@@ -132,9 +132,7 @@ def links_in_tile(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         at = np.minimum(np.searchsorted(sets[x], rows), sizes[x] - 1)
         both = np.add.reduceat((sets[x][at] == rows).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
         for y in near[100 * both >= percent * (sizes[x] + sizes[near] - both)]:
-            if group[y] != group[x]:
-                found.append((x, y))
-                group[group == group[y]] = group[x]
+            group[group == group[y]] = group[x]
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -149,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     keys = ["n_shingles", "key_a", "key_b"]
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")).checkpoint()
     lists = inverted_lists(classes).checkpoint()
-    heads = lists.groupBy("value").agg(F.min("node").alias("a"))
+    heads = lists.groupBy("value").agg(F.min_by("node", rank("node")).alias("a"))
     blocks = connected_components(lists.join(heads, "value").select("a", F.col("node").alias("b")))
 
     # Each document of a large block goes to the tiles of its part with every other part.
@@ -163,9 +161,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             yield pd.DataFrame({"node": batch["node"], "hashes": [shingle_hashes(t, words).tobytes() for t in batch["_text"]]})
 
     def links(tile: pd.DataFrame) -> pd.DataFrame:
-        found = links_in_tile([np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent)
-        nodes = tile["node"].to_numpy()
-        return pd.DataFrame({"a": [nodes[i] for i, _ in found], "b": [nodes[j] for _, j in found]}, dtype="int64")
+        group = groups_in_tile([np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent)
+        nodes, joined = tile["node"].to_numpy(), group != np.arange(len(group))
+        return pd.DataFrame({"a": nodes[group[joined]], "b": nodes[joined]})
 
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("_text")).where("_text IS NOT NULL")
     sets = texts.join(blocks.select("node"), "node", "left_semi").mapInPandas(full_sets, "node long, hashes binary")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from starmart.llm.components import connected_components
 from starmart.llm.line_dedup import remove_repeated_lines
-from starmart.llm.near_duplicates import links_in_tile, near_duplicate_groups, shingle_hashes
+from starmart.llm.near_duplicates import groups_in_tile, near_duplicate_groups, shingle_hashes
 
 
 def repeated(docs: dict[int, str], least: int) -> dict[int, list[str]]:
@@ -75,7 +75,7 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_tiles_and_components(spark):
     text = [f"w{i}" for i in range(300)]
     sets = [shingle_hashes(" ".join(text[i : i + 200]), 5) for i in range(0, 60, 4)]  # each is like the next ones only
-    assert len(links_in_tile(sets, 80)) == len(sets) - 1
+    assert len(set(groups_in_tile(sets, 80))) == 1
     chain = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(1, 41)} | {50: 50, 51: 50}
