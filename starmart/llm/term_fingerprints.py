@@ -31,15 +31,20 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, text: str = "text", least_share: float = 0.002, most_share: float = 0.2) -> DataFrame:
-    """The terms in at least ``least_share`` and two, and at most ``most_share`` of the documents with text.
+    """The terms in at least ``least_share`` and two, and at most ``most_share`` of the distinct texts.
 
-    The hash of a term in each subset is packed into the columns of PACKS, with 0 where the term isn't in it. The lexicon has at
+    Copies of a text count as one, so that a text's terms stay in the lexicon however often it occurs. The hash of a term in each subset is packed into the columns of PACKS, with 0 where the term isn't in it. The lexicon has at
     most the mean number of distinct terms of a document divided by ``least_share`` rows, whatever the size of the corpus, so
     it can be sent to every task.
     """
-    texts = docs.where(F.char_length(text) > 0)
-    found = texts.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    size = texts.agg(F.count("*").alias("size"))
+    spark = docs.sparkSession
+    texts = docs.where(F.char_length(text) > 0).select(F.col(text).alias("_text"), F.xxhash64(text).alias("_whole"))
+    # Only hashes are brought together. Each of n copies then counts as 1 / n, and the sums are whole numbers but for rounding.
+    copied = run_dir(spark, "copied-texts")
+    texts.groupBy("_whole").agg(F.count("*").alias("copies")).where("copies > 1").write.parquet(copied)
+    weighed = texts.join(spark.read.parquet(copied), "_whole", "left").withColumn("part", 1 / F.coalesce("copies", F.lit(1)))
+    found = weighed.select("part", F.explode(terms(F.col("_text"))).alias("term")).groupBy("term").agg(F.round(F.sum("part")).alias("n"))
+    size = texts.agg(F.count_distinct("_whole").alias("size"))
     band = found.crossJoin(size).where((F.col("n") >= F.greatest(least_share * F.col("size"), F.lit(2))) & (F.col("n") <= F.greatest(most_share * F.col("size"), F.lit(2))))
 
     def part(i: int) -> Column:
@@ -47,9 +52,9 @@ def build_lexicon(docs: DataFrame, text: str = "text", least_share: float = 0.00
         return F.when(F.pmod(drawn, F.lit(RATES[i])) == 0, F.shiftleft(F.shiftrightunsigned(drawn, 48), 16 * (i % 4))).otherwise(0)
 
     packs = [reduce(Column.bitwiseOR, (part(4 * i + k) for k in range(4))).alias(c) for i, c in enumerate(PACKS)]
-    folder = run_dir(docs.sparkSession, "lexicon")
+    folder = run_dir(spark, "lexicon")
     band.select("term", *packs).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def fingerprint(docs: DataFrame, lexicon: DataFrame, ids: list[str], text: str = "text", into: str = "fingerprint") -> DataFrame:

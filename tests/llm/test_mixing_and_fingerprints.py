@@ -43,3 +43,15 @@ def test_fingerprints(spark):
     near = pairs.groupBy(F.expr("a.text_id = b.text_id").alias("same")).agg(F.avg(likeness(F.col("a.fingerprint"), F.col("b.fingerprint"))).alias("x"))
     found = {r.same: r.x for r in near.collect()}
     assert found[True] > 0.3 and found[False] < 0.05
+
+
+def test_copies_do_not_push_terms_out_of_the_lexicon(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices([f"term{i}" for i in range(3000)], k=200)) for _ in range(200)]
+    edited = texts[0].rsplit(" ", 20)[0] + " new words"
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:1] * 200)] + [(1000, edited)], "doc_id long, text string")
+    lexicon = build_lexicon(docs.where("doc_id < 1000"))
+    assert sorted(r.term for r in lexicon.collect()) == sorted(r.term for r in build_lexicon(docs.where("doc_id < 200")).collect())
+    prints = fingerprint(docs.where("doc_id IN (0, 1000)"), lexicon, ["doc_id"])
+    pair = prints.alias("a").join(prints.alias("b"), F.expr("a.doc_id = 0 AND b.doc_id = 1000"))
+    assert pair.select(likeness(F.col("a.fingerprint"), F.col("b.fingerprint"))).first()[0] > 0.3
