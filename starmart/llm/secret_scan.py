@@ -18,7 +18,8 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
-STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# An = belongs to a string only as padding at its end, so the value in NAME=value is a string of its own.
+STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:=++(?![A-Za-z0-9+/_-]))?"
 # Encoding, the strings that it can have produced, its alphabet in order, and the least length at which the tests tell
 # ordinary strings from random ones.
 ENCODINGS = [

@@ -27,6 +27,13 @@ def test_secrets(spark):
     assert [tuple(s) for s in found[5001].spans] == [("random", 4, 43)] and found[5002].spans == []
 
 
+def test_secrets_after_an_equals_sign(spark):
+    key = "R8sK2mZ0qLw7Yc4Tn1Vx9Bd3Hf6Jg5Pa0SeUi+/o"  # made up for the test
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}\n", f"see https://files.example/a?name=b&sig={key}==&v=1", f"{key}= and x={key}"]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[texts[r.doc_id][s.start : s.end] for s in r.spans] for r in sorted(found)] == [[key], [key + "=="], [key + "=", key]]
+
+
 def personal(text: str) -> list[tuple[str, int, int]]:
     digits = lambda m: [int(c) for c in m[0] if c.isdigit()]
     luhn = lambda d: sum(c if i % 2 == 0 else sum(divmod(2 * c, 10)) for i, c in enumerate(d[::-1])) % 10 == 0
