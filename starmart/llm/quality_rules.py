@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
 Each document is measured; the measures of a language and source are summarised in quantile sketches, and a
-document far outside its own group's usual range is rejected. The sketches of small groups are merged into
-their language's, and those of small languages into one of all documents.
+document far outside its own group's usual range is rejected. The fewer documents a group has, the more the ranges
+of its language and of all documents count.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -72,20 +72,31 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 def limits(measured: DataFrame, group: tuple[str, str] = ("lang", "source"), spreads: float = 4.0, least_rows: int = 200) -> DataFrame:
     """The usual range of each measure per group: the median plus or minus ``spreads`` interquartile ranges.
 
-    A group of fewer than ``least_rows`` documents takes the range of its first column's value, or of all
-    documents if that has too few as well. NULL is a group of its own.
+    Ranges of groups are blended by their number of documents with that of their first column's value, and these with that of
+    all documents. A limit that lies outside the wider range counts for n / (n + 1), so a small group with a style of its own
+    keeps it, but a single odd document does not vouch for itself. One that lies inside counts for n / (n + ``least_rows``), as
+    a few similar documents do not show that others are wrong. NULL is a group of its own.
     """
     outer, inner = group
-    sketches = measured.groupBy(outer, inner).agg(F.count("*").alias("_rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
-    merged = lambda *by: sketches.groupBy(*by).agg(F.sum("_rows").alias("_rows"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
+    sketches = measured.groupBy(outer, inner).agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+    merged = lambda *by: sketches.groupBy(*by).agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
     wider, all_rows = merged(outer).alias("o"), merged().alias("a")
     own = sketches.alias("i").join(wider, F.col(f"i.{outer}").eqNullSafe(F.col(f"o.{outer}"))).crossJoin(all_rows)
-    found = [F.col(f"i.{outer}").alias(outer), F.col(f"i.{inner}").alias(inner)]
-    for m, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("i._rows") >= least_rows, F.col(f"i.{m}")).when(F.col("o._rows") >= least_rows, F.col(f"o.{m}")).otherwise(F.col(f"a.{m}"))
+
+    def usual(sketch: Column, least: float) -> tuple[Column, Column]:
         low, middle, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.5, 0.75))
         reach = spreads * F.greatest(high - low, F.lit(least))
-        found.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(f"{m}_range"))
+        return middle - reach, middle + reach
+
+    found = [F.col(f"i.{outer}").alias(outer), F.col(f"i.{inner}").alias(inner)]
+    for m, (_, least) in MEASURES.items():
+        low, high = usual(F.col(f"a.{m}"), least)
+        for level in ("o", "i"):
+            n = F.kll_sketch_get_n_double(f"{level}.{m}")
+            own_low, own_high = usual(F.col(f"{level}.{m}"), least)
+            blend = lambda x, wide, outside: F.coalesce(wide + (x - wide) * n / (n + F.when(outside, 1).otherwise(least_rows)), wide)
+            low, high = blend(own_low, low, own_low < low), blend(own_high, high, own_high > high)
+        found.append(F.struct(low.alias("low"), high.alias("high")).alias(f"{m}_range"))
     return own.select(*found)
 
 
