@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm.jobs import count_document_tokens, mix_documents
 from starmart.llm.source_mixing import leaf_budgets, mix, words
 from starmart.llm.term_fingerprints import build_lexicon, fingerprint, likeness
 
@@ -29,6 +30,12 @@ def test_mix_meets_the_budgets(spark):
     assert mix(docs.limit(0), ["lang"], {}, words()).count() == 0
 
 
+def test_documents_are_mixed_by_tokens(spark, sf001):
+    drawn = mix_documents(spark, sf001).select("doc_id", "n_tokens").distinct()
+    counted = count_document_tokens(spark, sf001).select("doc_id", "n_tokens")
+    assert drawn.count() > 100 and drawn.exceptAll(counted).count() == 0
+
+
 def test_fingerprints(spark):
     draw = random.Random(4)
     vocabulary = [f"term{i}" for i in range(3000)]
