@@ -23,6 +23,8 @@ from starmart.llm.near_duplicates import ODD, mixed, shingle_hashes
 # Frequencies are counted in so many slots, which shingles share by their hash. They only decide the order.
 SLOTS = 1 << 20
 SLOT_PARTS = 256
+# First shingles that are searched for equal ones together, on average.
+RANGE_TOKENS = 250_000
 # What one task compares at a time, at most on average.
 TILE_DOCS, TILE_SHINGLES = 4000, 2_000_000
 
@@ -57,24 +59,53 @@ def slot_counts(texts: DataFrame, words: int) -> np.ndarray:
     return np.concatenate([found[i] for i in range(SLOT_PARTS)]) if found else np.zeros(SLOTS, np.int64)
 
 
-def prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node``, ``n`` (its shingles), and the first ``token`` at each ``place`` in the order that puts rare shingles first."""
+def shared_prefixes(texts: DataFrame, words: int, percent: int, shingles: int) -> DataFrame:
+    """The first shingles of each set, in the order that puts rare ones first, as far as other sets have them among their first.
+
+    ``node`` is the set and ``n`` its size, ``token`` the shingle, ``place`` where it stands, and ``seen`` how many of these stand
+    before it. ``shingles`` is about how many all sets have. The first shingles travel packed, by ranges of their hashes.
+    """
     counts = texts.sparkSession.sparkContext.broadcast(slot_counts(texts, words))
+    ranges = max(1, shingles * (100 - percent) // 100 // RANGE_TOKENS)
+    columns = {"node": np.int64, "n": np.int32, "place": np.int32, "token": np.int64}
+
+    def packed(held: list[tuple]) -> pd.DataFrame:
+        node, n, place, token = (np.concatenate(x) for x in zip(*held))
+        part = (token.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        order = np.argsort(part, kind="stable")
+        each, begins = np.unique(part[order], return_index=True)
+        return pd.DataFrame({"part": each.astype(np.int64)} | {
+            name: [x.astype(columns[name]).tobytes() for x in np.split(values[order], begins[1:])] for name, values in zip(columns, (node, n, place, token))
+        })
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, held, size = set(), [], 0
         for rows in batches:
-            for start in range(0, len(rows), 1000):
-                some = rows.iloc[start : start + 1000]
-                sets = [shingle_hashes(t, words) for t in some["_text"]]
-                sizes = np.array([len(s) for s in sets])
-                ends = np.where(sizes > 0, sizes + percent * -sizes // 100 + 1, 0)
-                heads = [s[np.lexsort((s, counts.value[(s % np.uint64(SLOTS)).astype(np.int64)]))[:e]] for s, e in zip(sets, ends)]
-                yield pd.DataFrame({
-                    "node": np.repeat([set_key(s) for s in sets], ends).astype(np.int64), "n": np.repeat(sizes, ends).astype(np.int32),
-                    "place": np.concatenate([np.arange(e, dtype=np.int32) for e in ends]), "token": np.concatenate(heads).view(np.int64),
-                })
-
-    return texts.select("_text").mapInPandas(first, "node long, n int, place int, token long")
+            for text in rows["_text"]:
+                hashes = shingle_hashes(text or "", words)
+                node, n = set_key(hashes), len(hashes)
+                if not n or node in known:
+                    continue
+                known.add(node)
+                end = n + percent * -n // 100 + 1
+                count = counts.value[(hashes % np.uint64(SLOTS)).astype(np.int64)]
+                few = np.flatnonzero(count <= np.partition(count, end - 1)[end - 1])
+                token = hashes[few[np.argsort(count[few], kind="stable")[:end]]].view(np.int64)
+                held.append((np.full(end, node), np.full(end, n), np.arange(end), token))
+                size += end
+                if size > 2_000_000:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        found = pd.DataFrame({c: np.frombuffer(b"".join(rows[c]), t) for c, t in columns.items()}).drop_duplicates(["token", "node"])
+        return found[found.duplicated("token", keep=False)]
+
+    packs = texts.select("_text").mapInPandas(first, "part long, node binary, n binary, place binary, token binary")
+    met = packs.groupBy("part").applyInPandas(shared, "node long, n int, place int, token long")
+    return met.withColumn("seen", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1)
 
 
 def links_in_tile(tile: pd.DataFrame, hub: int, percent: int) -> pd.DataFrame:
@@ -154,11 +185,8 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = texts.mapInPandas(keyed, "doc_id long, n_shingles long, node long").checkpoint()
     # Equal sets are one node from here on, read from the document of least id.
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("_id"))
-    chosen = texts.where("_text IS NOT NULL").join(classes.select("_id"), "_id", "left_semi")
-
-    first = prefixes(chosen, words, percent)
-    met = first.join(first.groupBy("token").count().where("count > 1"), "token").drop("count").distinct()
-    met = met.withColumn("seen", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1).checkpoint()
+    shingles = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    met = shared_prefixes(texts, words, percent, shingles).checkpoint()
     fewest_own = F.struct((F.col("place") - F.col("seen")) / F.col("n"), rank("node"))
     met = met.join(met.groupBy("token").agg(F.min_by("node", fewest_own).alias("hub")), "token").checkpoint()
 
@@ -168,8 +196,8 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pd.DataFrame({"node": [set_key(s) for s in sets], "hashes": [s.tobytes() for s in sets]})
 
     entries = met.groupBy("node").agg(F.collect_list(F.struct("token", "place", "seen", "hub")).alias("entries"))
-    needed = chosen.join(classes.join(entries.select("node"), "node").select("_id"), "_id", "left_semi")
-    held = needed.mapInPandas(hashed, "node long, hashes binary").join(entries, "node").checkpoint()
+    needed = texts.where("_text IS NOT NULL").join(classes.join(entries.select("node"), "node").select("_id"), "_id", "left_semi")
+    held = needed.mapInPandas(hashed, "node long, hashes binary").dropDuplicates(["node"]).join(entries, "node").checkpoint()
     members = met.select("hub", "node", "n").distinct()
     stars = compared(members.select("*", F.col("node").alias("label"), (F.col("node") == F.col("hub")).alias("outside")), held, percent).checkpoint()
 

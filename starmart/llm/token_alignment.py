@@ -1,25 +1,30 @@
 """Alignment of the tokens that two tokenizers cut from the same text: one byte-level BPE, one of sentence pieces.
 
-Both libraries say where a token's characters lie. Where tokens of both end there, the text is cut; between two cuts, tokens that
-share a character, or stand for single bytes of one, are told apart by the bytes that they decode to. In ASCII text a token is as
-long as its bytes, so the libraries' positions are not asked for.
+Both libraries say where a token's characters lie, which gives a coarse cut. Tokens that share a character, or stand for single
+bytes of one, are told apart by the bytes that they decode to. In ASCII text every token is as long as its bytes, so the
+libraries are not asked for positions there.
 
-No token of either vocabulary reaches from a word into the white space behind it, so texts are aligned word by word and common
-words are remembered. How often two tokens are linked is counted over all documents.
+No token of either vocabulary reaches beyond the end of a word, so texts are encoded word by word and common words are
+remembered. How often two tokens are linked is counted over all documents.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -28,97 +33,149 @@ from starmart.llm.vocabulary import WHITE, printable_bytes
 
 # A link of two tokens as one integer: id of the first * PAIR + id of the second. Fits 32 bits for vocabularies like these.
 PAIR = 1 << 15
-# Words remembered by a task at most, their longest, and how many characters of text are worked through at a time.
-WORDS, LONGEST, AT_ONCE = 250_000, 40, 2_000_000
+# Words remembered by a process at most, and how many characters of text are worked through at a time.
+WORDS, AT_ONCE = 400_000, 2_000_000
 # Pairs of tokens whose counts a task holds at a time.
 COUNTS = 4_000_000
 
 
+def token_sizes(begins: np.ndarray, ends: np.ndarray, decoded: np.ndarray) -> np.ndarray:
+    """The bytes of each token. A token is as long as its characters, unless it shares one with a neighbour or has none of its
+    own; then it is as long as what it decodes to."""
+    before = (np.append(-1, begins[:-1]) < begins) & (np.append(0, ends[:-1]) <= begins)
+    alone = before & (begins < ends) & (ends <= np.append(begins[1:], ends[-1:]))
+    return np.where(alone, ends - begins, decoded)
+
+
+class Tokens:
+    """The tokens of words in one array, with the place of each word's first."""
+
+    def __init__(self):
+        self.ids, self.sizes, self.starts = np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> None:
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts))
+        self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and bytes of the words' tokens one after another, and the number of tokens of each word."""
+        counts = self.starts[words + 1] - self.starts[words]
+        at = np.arange(counts.sum()) + np.repeat(self.starts[words] - np.cumsum(counts) + counts, counts)
+        return self.ids[at], self.sizes[at], counts
+
+
 class Aligner:
-    """Aligns words; made in each task from the contents of the two tokenizer files."""
+    """Aligns texts; made in each process from the contents of the two tokenizer files."""
 
     def __init__(self, bpe: str, pieces: bytes):
         self.bpe, self.pieces = Tokenizer.from_str(bpe), SentencePieceProcessor(model_proto=pieces)
         self.bpe.encode_special_tokens = True
         as_byte = printable_bytes()
-        self.a_bytes = {i: bytes(as_byte[c] for c in t) for t, i in self.bpe.get_vocab(with_added_tokens=False).items() if all(c in as_byte for c in t)}
+        vocabulary = {i: t for t, i in self.bpe.get_vocab().items()}
+        self.a_bytes = [bytes(as_byte[c] for c in vocabulary.get(i, "") if c in as_byte) for i in range(max(vocabulary) + 1)]
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.a_sizes, self.b_sizes = np.array(list(map(len, self.a_bytes))), np.array(list(map(len, self.b_bytes)))
         self.space = self.pieces.piece_to_id("▁")
+        plain = [p for i, p in enumerate(names) if not (self.pieces.is_byte(i) or self.pieces.is_control(i) or self.pieces.is_unknown(i))]
         # White space that some piece has behind other characters does not start a new word.
-        inner = {c for p in names if not p.startswith("<0x") for c in re.findall(f"(?<=[^{WHITE}▁])[{WHITE}▁]", p) + re.findall(f"(?<=▁)[{WHITE}]", p)}
-        if "▁" in inner or len(names) > PAIR:
-            raise ValueError("the sentence pieces cross blanks or are too many")
+        inner = {c for p in plain for c in re.findall(f"(?<=[^{WHITE}▁])[{WHITE}▁]", p) + re.findall(f"(?<=▁)[{WHITE}]", p)}
+        if "▁" in inner or len(names) > PAIR or any("\n" in p for p in plain) or any(regex.search(r"\p{L}[^\p{L}]", p) for p in plain if not inner & set(p)):
+            raise ValueError("the sentence pieces cross the ends of words, or are too many")
         inside = f"[{''.join(sorted(inner))}]" if inner else "(?!)"
-        self.words = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:{inside}[{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
-        self.recent: dict[str, tuple | None] = {}
-        self.older: dict[str, tuple | None] = {}
+        start = f"(?:{inside}[{WHITE}]*)*"
+        self.words = regex.compile(rf"[{WHITE}]*[^{WHITE}\p{{L}}]*\p{{L}}+|[{WHITE}]*(?:[^{WHITE}\p{{L}}]+{start})+\p{{L}}*|[{WHITE}]+")
+        width = max(len(self.a_bytes), len(names))
+        self.written = np.array([f"{mark}{i}" for mark in ",;|" for i in range(width)], object).reshape(3, width)
+        self.forget()
 
-    def align(self, words: list[str]) -> Iterator[tuple[str, bytes, int] | None]:
-        """Per word: its groups as text, its links, and 2^40 * the first tokenizer's tokens + the other's. None if bytes are lost."""
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.first, self.second, self.lossy = Tokens(), Tokens(), np.empty(0, bool)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words with both libraries."""
+        words.sort(key=lambda w: not w.isascii())
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        ascii_ = sum(map(str.isascii, words))
         firsts = self.bpe.encode_batch(words, add_special_tokens=False)
-        # The library puts a blank before each text. A word that begins with one goes without it; from others it is taken off.
-        bare = [w[1:] if w[0] == " " else w for w in words]
-        seconds = self.pieces.encode(bare, num_threads=1)
-        for word, text, first, b in zip(words, bare, firsts, seconds):
-            a, begins = first.ids, [0]
-            own = word[0] == " "
-            b = ([self.space] if own and not text else b) if own else b[1:]
-            if not word.isascii():
-                size = [0, *accumulate(len(c.encode()) for c in word)]
-                spans = self.pieces.encode(text, return_type="proto").pieces
-                ends = {size[e] for _, e in first.offsets} & {p.end + own for p in spans}
-                begins = sorted(ends - {size[-1]} | {0})
-            yield self.linked(word.encode(), a, b, begins)
-
-    def linked(self, data: bytes, a: list[int], b: list[int], cuts: list[int]) -> tuple[str, bytes, int] | None:
-        """Go through both lists of tokens side by side, from cut to cut."""
-        a_sizes, b_sizes = [len(self.a_bytes[i]) for i in a], [len(self.b_bytes[i]) for i in b]
-        if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-            return None
-        groups, links, i, j = [], [], 0, 0
-        for cut, until in zip(cuts, [*cuts[1:], len(data)]):
-            a_end, b_end, i_from, j_from = cut + a_sizes[i], cut + b_sizes[j], i, j
-            while True:
-                links.append(a[i] * PAIR + b[j])
-                at = min(a_end, b_end)
-                if a_end == b_end:
-                    groups.append(f"{','.join(map(str, a[i_from : i + 1]))}|{','.join(map(str, b[j_from : j + 1]))}")
-                    i_from, j_from = i + 1, j + 1
-                i, j = i + (a_end == at), j + (b_end == at)
-                if at == until:
-                    break
-                a_end += a_sizes[i] if a_end == at else 0
-                b_end += b_sizes[j] if b_end == at else 0
-        return ";".join(groups), np.array(links, np.uint32).tobytes(), (len(a) << 40) + len(b)
-
-    def texts(self, texts: Iterable[str | None]) -> Iterator[tuple[str, np.ndarray, int, int]]:
-        """Per text: groups, links, and the tokens of either tokenizer. Nothing for empty texts, and where a token loses bytes."""
+        # The library puts a blank before each text, so a word that begins with one goes without it. Others follow a line break,
+        # which no piece joins to anything; it is taken off again with the blank.
+        own = [w[0] == " " for w in words]
+        bare = [w[1:] if o else "\n" + w for w, o in zip(words, own)]
+        seconds = [(b or [self.space]) if o else b[2:] for b, o in zip(self.pieces.encode(bare, num_threads=1), own)]
+        a_counts, b_counts = np.array([len(e.ids) for e in firsts]), np.array(list(map(len, seconds)))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in ((e.ids for e in firsts), seconds))
+        data = [w.encode() for w in words]
+        back = [b"".join(map(table.__getitem__, ids)) for table, lists in ((self.a_bytes, (e.ids for e in firsts)), (self.b_bytes, seconds)) for ids in lists]
+        self.lossy = np.append(self.lossy, [not (d == x == y) for d, x, y in zip(data, back, back[len(words) :])])
+        a_sizes, b_sizes = self.a_sizes[a], self.b_sizes[b]
+        if ascii_ < len(words):
+            other = "".join(words[ascii_:])
+            code = np.frombuffer(other.encode("utf-32-le"), np.uint32)
+            byte = np.append(0, np.cumsum(1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
+            begin = np.append(0, np.cumsum([len(w) for w in words[ascii_:]]))[:-1]
+            spans = np.array([x for e in firsts[ascii_:] for x in e.offsets]) + np.repeat(begin, a_counts[ascii_:])[:, None]
+            a_from = a_counts[:ascii_].sum()
+            a_sizes[a_from:] = token_sizes(byte[spans[:, 0]], byte[spans[:, 1]], a_sizes[a_from:])
+            found = self.pieces.encode(bare[ascii_:], return_type="proto", num_threads=1)
+            after_blank = lambda pieces: [(p.begin + (k > 0), p.end + 1) for k, p in enumerate(pieces)]
+            spans = [after_blank(x.pieces) if o else [(p.begin - 1, p.end - 1) for p in x.pieces[2:]] for x, o in zip(found, own[ascii_:])]
+            spans = np.array([x for s in spans for x in s]) + np.repeat(byte[begin], b_counts[ascii_:])[:, None]
+            b_from = b_counts[:ascii_].sum()
+            b_sizes[b_from:] = token_sizes(spans[:, 0], spans[:, 1], b_sizes[b_from:])
+        self.first.add(a, a_sizes, a_counts)
+        self.second.add(b, b_sizes, b_counts)
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple]:
+        """Per text: tokens of either tokenizer, groups, links, the groups as text, distinct links and how often each occurs."""
+        if len(self.known) > WORDS:
+            self.forget()
         split = [self.words.findall(" " + t) if t else [] for t in texts]
-        new = set(chain.from_iterable(split)) - self.recent.keys()
-        again = new & self.older.keys()
-        self.recent.update((w, self.older[w]) for w in again)
-        fresh = list(new - again)
-        self.recent.update(zip(fresh, self.align(fresh)))
-        for words in split:
-            parts = [self.recent[w] for w in words]
-            if not parts or None in parts:
-                yield "", np.empty(0, np.uint32), 0, 0
-            else:
-                groups, links, sizes = zip(*parts)
-                yield ";".join(groups), np.frombuffer(b"".join(links), np.uint32), *divmod(sum(sizes), 1 << 40)
-        for w in fresh:
-            if len(w) > LONGEST:
-                del self.recent[w]
-        if len(self.recent) > WORDS:
-            self.older, self.recent = self.recent, {}
-
-
-def pieces_of(rows: pd.DataFrame, text: str) -> Iterator[pd.DataFrame]:
-    """The rows in runs of bounded length of text."""
-    sizes = rows[text].str.len().fillna(0)
-    for _, part in rows.groupby((sizes.cumsum() - sizes) // AT_ONCE, sort=False):
-        yield part
+        if fresh := set(chain.from_iterable(split)) - self.known.keys():
+            self.learn(list(fresh))
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        text_of = np.repeat(np.arange(len(texts)), list(map(len, split)))
+        whole = ~np.isin(text_of, text_of[self.lossy[words]])
+        words, text_of = words[whole], text_of[whole]
+        a, a_sizes, a_counts = self.first.of(words)
+        b, b_sizes, b_counts = self.second.of(words)
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+
+        # Everything by byte of the texts behind each other: whether a token ends there, and how many have ended.
+        size = int(a_sizes.sum()) + 1
+        a_cut, b_cut = np.zeros(size, bool), np.zeros(size, bool)
+        a_cut[a_ends] = b_cut[b_ends] = True
+        a_done, b_done, both = np.cumsum(a_cut), np.cumsum(b_cut), a_cut & b_cut
+        cuts = np.flatnonzero(a_cut | b_cut)
+        links = (a[a_done[cuts - 1]] * PAIR + b[b_done[cuts - 1]]).astype(np.uint32).view(np.int32)
+
+        # Tokens of a group in turn: first those of one tokenizer, then those of the other.
+        edges, group = np.append(0, np.flatnonzero(both)), np.cumsum(both)
+        a_group, b_group = group[a_ends - 1], group[b_ends - 1]
+        leads = lambda groups: np.append(True, groups[1:] != groups[:-1])[: len(groups)].astype(np.int64)
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + b_done[edges[a_group]]] = self.written[leads(a_group), a]
+        written[np.arange(len(b)) + a_done[edges[b_group + 1]]] = self.written[2 * leads(b_group), b]
+
+        n_a, n_b, n_bytes = (np.bincount(text_of, weights, len(texts)).astype(np.int64) for weights in (a_counts, b_counts, self.bytes_of(words)))
+        ends = np.cumsum(n_bytes)
+        link_at, token_at = np.append(0, np.searchsorted(cuts, ends, side="right")), np.append(0, np.cumsum(n_a + n_b))
+        n_groups = np.diff(group[np.append(0, ends)])
+        for i in range(len(texts)):
+            own = links[link_at[i] : link_at[i + 1]]
+            yield int(n_a[i]), int(n_b[i]), int(n_groups[i]), len(own), "".join(written[token_at[i] : token_at[i + 1]].tolist())[1:], *np.unique(own, return_counts=True)
+
+    def bytes_of(self, words: np.ndarray) -> np.ndarray:
+        """The bytes of each word."""
+        total = np.append(0, np.cumsum(self.first.sizes))
+        return total[self.first.starts[words + 1]] - total[self.first.starts[words]]
+
+
+@lru_cache(maxsize=1)
+def aligner(bpe: str, pieces: bytes) -> Aligner:
+    """One for all tasks that a process works on."""
+    return Aligner(bpe, pieces)
 
 
 def align_tokens(docs: DataFrame, bpe_file: str | None = None, piece_file: str | None = None, text: str = "text") -> DataFrame:
@@ -135,22 +192,22 @@ def align_tokens(docs: DataFrame, bpe_file: str | None = None, piece_file: str |
         bpe = f.read()
     with open(piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         pieces = f.read()
-    result = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<int>, times array<int>"
-    kept = [f for f in docs.schema.fields if f.name not in (text, "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times")]
-
-    @F.pandas_udf(result)
-    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(bpe, pieces)
-        for texts in batches:
-            rows = []
-            for part in pieces_of(texts.to_frame("text").reset_index(drop=True), "text"):
-                for groups, links, n_a, n_b in aligner.texts(part["text"]):
-                    pairs, times = np.unique(links, return_counts=True)
-                    rows.append((n_a, n_b, groups.count("|"), len(links), groups, pairs.view(np.int32), times.astype(np.int32)))
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"])
-
-    found = docs.select(*[F.col(f.name) for f in kept], aligned(F.col(text)).alias("_found"))
-    return found.select(*[f.name for f in kept], "_found.*")
+    results = T.StructType.fromDDL("n_a long, n_b long, n_groups long, n_links long, groups string, links array<int>, times array<int>")
+    names = results.names
+    kept = [f for f in docs.schema.fields if f.name not in (text, *names)]
+    arrow = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int32())] * 2
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("_text")
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy()) // AT_ONCE
+            bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
+            for a, b in zip(bounds, bounds[1:]):
+                found = zip(*aligner(bpe, pieces).align(texts[a:b].to_pylist()))
+                others = [batch.column(f.name)[a:b] for f in kept]
+                yield pa.RecordBatch.from_arrays([*others, *(pa.array(c, t) for c, t in zip(found, arrow))], [f.name for f in kept] + names)
+
+    return docs.select(*[F.col(f.name) for f in kept], F.col(text).alias("_text")).mapInArrow(aligned, T.StructType(kept + results.fields))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
