@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components, rank
 from starmart.llm.near_duplicates import ODD, mixed, shingle_hashes
+from starmart.llm.source_mixing import stored
 
 # Frequencies are counted in so many slots, which shingles share by their hash. They only decide the order.
 SLOTS = 1 << 20
@@ -60,7 +61,7 @@ def slot_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def shared_prefixes(texts: DataFrame, words: int, percent: int, shingles: int) -> DataFrame:
-    """The first shingles of each set, in the order that puts rare ones first, as far as other sets have them among their first.
+    """The first shingles of each set, in the order that puts rare ones first, as far as sets of like size have them among their first.
 
     ``node`` is the set and ``n`` its size, ``token`` the shingle, ``place`` where it stands, and ``seen`` how many of these stand
     before it. ``shingles`` is about how many all sets have. The first shingles travel packed, by ranges of their hashes.
@@ -101,20 +102,29 @@ def shared_prefixes(texts: DataFrame, words: int, percent: int, shingles: int) -
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         found = pd.DataFrame({c: np.frombuffer(b"".join(rows[c]), t) for c, t in columns.items()}).drop_duplicates(["token", "node"])
-        return found[found.duplicated("token", keep=False)]
+        found = found.sort_values(["token", "n"])
+        token, n = found["token"].to_numpy(), found["n"].to_numpy().astype(np.int64)
+        like = (token[1:] == token[:-1]) & (100 * n[:-1] >= percent * n[1:])  # the next larger set could be similar
+        return found[np.append(like, False) | np.append(False, like)]
 
     packs = texts.select("_text").mapInPandas(first, "part long, node binary, n binary, place binary, token binary")
     met = packs.groupBy("part").applyInPandas(shared, "node long, n int, place int, token long")
     return met.withColumn("seen", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1)
 
 
-def links_in_tile(tile: pd.DataFrame, hub: int, percent: int) -> pd.DataFrame:
+def links_in_tile(tile: pd.DataFrame, hub: int, words: int, percent: int) -> pd.DataFrame:
     """Links between documents of different ``label``, at least one of each pair marked ``outside``; enough of them to connect all
-    that similar pairs connect."""
-    tile = tile.sort_values("outside", ascending=False, kind="stable").drop_duplicates("node").reset_index(drop=True)
+    that similar pairs connect. Each pair is compared in one place: with a hub where it is the hub, otherwise at the least hub of the
+    shingles that both have."""
+    tile = tile.sort_values("outside", ascending=False, kind="stable").drop_duplicates("node")
+    sets = [shingle_hashes(t, words) for t in tile["_text"]]
+    own_text = [set_key(s) == node for s, node in zip(sets, tile["node"])]  # ids can repeat, with other texts
+    tile, sets = tile[own_text].reset_index(drop=True), [s for s, own in zip(sets, own_text) if own]
+    if len(tile) < 2:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     node, outside, n = tile["node"].to_numpy(), tile["outside"].to_numpy(), tile["n"].to_numpy().astype(np.int64)
     label = pd.factorize(tile["label"])[0]
-    values = np.frombuffer(b"".join(tile["hashes"]), np.uint64)
+    values = np.concatenate(sets)
     starts = np.cumsum(n) - n
     spread = np.bincount(np.repeat(np.arange(len(n)), n) * 16 + (mixed(values) >> np.uint64(60)).astype(np.int64), minlength=16 * len(n)).reshape(-1, 16)
     entries = np.concatenate([np.asarray([(e["token"], e["place"], e["seen"], e["hub"]) for e in es], np.int64) for es in tile["entries"]])
@@ -135,9 +145,10 @@ def links_in_tile(tile: pd.DataFrame, hub: int, percent: int) -> pd.DataFrame:
         y = np.unique(y[(reach >= least) & (np.minimum(n[x], n[y]) * 100 >= percent * np.maximum(n[x], n[y]))])
         y = y[(label[y] != label[x]) & (~outside[y] | (node[y] > node[x]))]
         y = y[np.minimum(spread[x], spread[y]).sum(axis=1) >= least_overlap(n[x] + n[y], percent)]
-        # A pair that also meets at a lesser hub is compared there.
-        every = dict(entries[first[x] : last[x], ::3].tolist())
-        y = np.array([j for j in y if min(every.get(t, hub) for t in entries[first[j] : last[j], 0].tolist()) == hub], np.int64)
+        if node[x] != hub:
+            hub_of = dict(entries[first[x] : last[x], ::3].tolist())
+            common = [{hub_of[t] for t in entries[first[j] : last[j], 0].tolist() if t in hub_of} for j in y]
+            y = np.array([j for j, hubs in zip(y, common) if min(hubs) == hub and not hubs & {node[x], node[j]}], np.int64)
         if not len(y):
             continue
         own_values = values[starts[x] : starts[x] + n[x]]
@@ -151,20 +162,21 @@ def links_in_tile(tile: pd.DataFrame, hub: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def compared(members: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+def compared(members: DataFrame, held: DataFrame, words: int, percent: int) -> DataFrame:
     """The links that :func:`links_in_tile` finds among the ``members`` of each ``hub``, in tiles that any task can hold."""
     parts = lambda of: F.ceil(F.greatest(F.count_if(of) / TILE_DOCS, F.sum(F.when(of, F.col("n"))) / TILE_SHINGLES, F.lit(1))).cast("int")
     sizes = members.groupBy("hub").agg(parts(F.lit(True)).alias("all_parts"), parts(F.col("outside")).alias("out_parts"))
     placed = members.join(sizes, "hub")
     part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    others = placed.select("hub", "node", "label", "n", F.lit(False).alias("outside"), part("all_parts").alias("q"), each("out_parts").alias("p"))
+    inside = placed.where("NOT outside OR all_parts > 1 OR out_parts > 1")
+    inside = inside.select("hub", "node", "label", "n", F.lit(False).alias("outside"), part("all_parts").alias("q"), each("out_parts").alias("p"))
     outside = placed.where("outside").select("hub", "node", "label", "n", "outside", part("out_parts").alias("p"), each("all_parts").alias("q"))
 
     def links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        return links_in_tile(tile, key[0], percent)
+        return links_in_tile(tile, key[0], words, percent)
 
-    return others.unionByName(outside).join(held, "node").groupBy("hub", "p", "q").applyInPandas(links, "a long, b long")
+    return inside.unionByName(outside).join(held, "node").groupBy("hub", "p", "q").applyInPandas(links, "a long, b long")
 
 
 def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,23 +200,25 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shingles = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     met = shared_prefixes(texts, words, percent, shingles).checkpoint()
     fewest_own = F.struct((F.col("place") - F.col("seen")) / F.col("n"), rank("node"))
-    met = met.join(met.groupBy("token").agg(F.min_by("node", fewest_own).alias("hub")), "token").checkpoint()
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_hashes(t, words) for t in batch["_text"]]
-            yield pd.DataFrame({"node": [set_key(s) for s in sets], "hashes": [s.tobytes() for s in sets]})
+    hubs = met.groupBy("token").agg(F.min_by(F.struct("node", "n", "place", "seen"), fewest_own).alias("h"))
+    met = met.join(hubs, "token").withColumn("hub", F.col("h.node")).checkpoint()
 
     entries = met.groupBy("node").agg(F.collect_list(F.struct("token", "place", "seen", "hub")).alias("entries"))
-    needed = texts.where("_text IS NOT NULL").join(classes.join(entries.select("node"), "node").select("_id"), "_id", "left_semi")
-    held = needed.mapInPandas(hashed, "node long, hashes binary").dropDuplicates(["node"]).join(entries, "node").checkpoint()
-    members = met.select("hub", "node", "n").distinct()
-    stars = compared(members.select("*", F.col("node").alias("label"), (F.col("node") == F.col("hub")).alias("outside")), held, percent).checkpoint()
+    held = stored(texts.where("_text IS NOT NULL").join(classes, "_id").join(entries, "node").select("node", "_text", "entries"), "similar-texts")
 
+    # What sizes and places rule out is not sent to the hub.
+    reach = F.least(F.col("seen"), F.col("h.seen")) + F.least(F.col("n") - F.col("place"), F.col("h.n") - F.col("h.place"))
+    possible = reach * (100 + percent) >= percent * (F.col("n") + F.col("h.n"))
+    near = met.where(possible & (F.col("node") != F.col("hub"))).select("hub", "node", "n", F.col("h.n").alias("hub_n")).distinct()
+    pair = F.array(F.struct("node", "n", F.lit(False).alias("outside")), F.struct(F.col("hub").alias("node"), F.col("hub_n").alias("n"), F.lit(True).alias("outside")))
+    stars = near.select("hub", F.explode(pair).alias("x")).select("hub", "x.*").distinct().withColumn("label", F.col("node"))
+    stars = compared(stars, held, words, percent).checkpoint()
+
+    members = met.select("hub", "node", "n").distinct()
     labelled = members.join(connected_components(stars), "node", "left").select("hub", "node", "n", F.coalesce("component", "node").alias("label")).checkpoint()
     sizes = labelled.groupBy("hub", "label").count().groupBy("hub").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
     still_open = labelled.join(sizes.where("labels > 1"), "hub").select("hub", "node", "n", "label", (F.col("label") != F.col("main")).alias("outside"))
-    linked = connected_components(stars.unionByName(compared(still_open, held, percent)))
+    linked = connected_components(stars.unionByName(compared(still_open, held, words, percent)))
 
     joined = classes.join(linked, "node", "left").select("node", "_id", F.coalesce("component", "node").alias("component"))
     named = joined.join(joined.groupBy("component").agg(F.min("_id").alias("component_id")), "component").select("node", "component_id")
