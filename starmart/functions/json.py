@@ -48,14 +48,6 @@ def _first_object(wrapped: Column, line: Column) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def parse_object(line: Column | str) -> Column:
-    """VARIANT of the line when it is exactly one complete JSON object, else NULL.
-
-    Prefer :func:`with_parsed_object` when the result is used by several expressions.
-    """
-    return _first_object(_wrapped(_col(line)), _col(line))
-
-
 def with_parsed_object(df: DataFrame, line: str = "line", obj: str = "_obj", raw: str | None = "_raw") -> DataFrame:
     """Add the parsed object (``obj``) and, optionally, its values as text (``raw``).
 
@@ -82,6 +74,12 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}" if name.isidentifier() else f"$['{name}']", "variant")
 
 
+def json_string(obj: str, key: str) -> Column:
+    """The value of a top-level key if it is a JSON string, else NULL."""
+    value = _field(F.col(obj), key)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def kind_of(variant_type: Column, raw_text: Column) -> Column:
     """Kind of one JSON value: 'null', 'integer', 'number', 'string', 'boolean', 'object', 'array'.
 

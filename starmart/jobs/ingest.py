@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,13 @@ from starmart.jobs.common import log_lines, play_log, read_table, song_catalog,
 from starmart.jobs.star import SONGPLAY_ROWS_SQL, WAREHOUSE
 from starmart.operators import star
 from starmart.plans import ingest
+from starmart.plans.star_schema import StarWarehouse
 from starmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, TIME, USERS
 from starmart.session import run_dir
 from starmart.sources import events as ev
 from starmart.sources import files
 from starmart.sources import tables as tbl
-from starmart.sources.songs import song_records
+from starmart.sources.songs import song_records, split_bodies
 
 LIST_SOURCE_FILES_SQL = """
 SELECT path, modified, octet_length(body)::BIGINT AS size_bytes FROM song_files WHERE octet_length(body) > 0
@@ -52,8 +55,7 @@ def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery of a raw line that is not one well-typed event object, stored as a table."""
     tbl.create_namespaces(spark, ["staging_tables"])
-    tbl.overwrite_table(ev.quarantine_log_lines(log_lines(spark, tables_dir)), "staging_tables.quarantined_log_lines")
-    return spark.table("staging_tables.quarantined_log_lines")
+    return tbl.overwrite_table(ev.quarantine_log_lines(log_lines(spark, tables_dir)), "staging_tables.quarantined_log_lines")
 
 
 def union_event_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,34 +92,37 @@ def merge_song_files_into_catalog(spark: SparkSession, tables_dir: str) -> DataF
     records = song_records(song_files(spark, tables_dir))
     merged = ingest.merge_song_versions(catalog, records)
     tbl.create_namespaces(spark, ["staging_tables"])
-    tbl.overwrite_table(tbl.sorted_by(merged, ["song_id"]), "staging_tables.song_catalog")
-    return spark.table("staging_tables.song_catalog")
+    return tbl.overwrite_table(tbl.sorted_by(merged, ["song_id"]), "staging_tables.song_catalog")
 
 
 def upsert_users_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the saved users dimension with listeners' plays; replaces the stored users table."""
     merged = ingest.merge_user_versions(read_table(spark, tables_dir, "user_snapshot"), play_log(spark, tables_dir))
     tbl.create_namespaces(spark, WAREHOUSE.namespaces())
-    name = WAREHOUSE.name(USERS)
-    tbl.overwrite_table(tbl.sorted_by(merged, ["user_id"]), name)
-    return spark.table(name)
+    return tbl.overwrite_table(tbl.sorted_by(merged, ["user_id"]), WAREHOUSE.name(USERS))
 
 
 def merge_time_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the time table from the log, then add the times of newly parsed plays in place."""
-    name = WAREHOUSE.name(TIME)
-    tbl.create_namespaces(spark, WAREHOUSE.namespaces())
+    """Build the time table from the log, then add the times of newly parsed plays; in a namespace of its own."""
+    name = StarWarehouse("merged_").name(TIME)
     tbl.write_spec(star.dim_time(play_log(spark, tables_dir)), TIME, name)
     new = ev.parse_log_lines(log_lines(spark, tables_dir))
     return ingest.merge_time_dim(spark, name, new)
 
 
 def resume_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resume the interrupted load recorded in the given ledger; returns the rows this run stores."""
-    base = run_dir(spark, "resume_log_ingest")
-    ledger_path, target = f"{base}/ledger", f"{base}/events"
-    read_table(spark, tables_dir, "ingest_ledger").write.mode("overwrite").parquet(ledger_path)
-    return ingest.resume_ingest(spark, log_lines(spark, tables_dir), ledger_path, target).select(*EVENT_COLUMNS, "log_file", "line_no")
+    """Resume the interrupted load recorded in the given ledger; returns the stored rows of all files that it had not committed.
+
+    Ledger and rows stay in the warehouse, one pair of tables for each tables folder, so a second run adds nothing.
+    """
+    name = f"staging_tables.ingest_{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    return ingest.resume_ingest(spark, log_lines(spark, tables_dir), read_table(spark, tables_dir, "ingest_ledger"), name)
+
+
+def explore_song_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, columns and types of the frame that all raw song files make when read without a declared schema."""
+    texts = split_bodies(song_files(spark, tables_dir).select("body")).select(F.explode("texts").alias("line"))
+    return files.describe_json_frame(texts)
 
 
 def export_fact_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,5 +108,4 @@ def build_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every listener's past attributes with their periods as ``dimension_tables.user_history``."""
     versions = user_versions(read_table(spark, tables_dir, "user_snapshot"), play_log(spark, tables_dir))
     tbl.create_namespaces(spark, ["dimension_tables"])
-    tbl.overwrite_table(tbl.sorted_by(listening.user_history(versions), ["user_id", "valid_from"]), "dimension_tables.user_history")
-    return spark.table("dimension_tables.user_history")
+    return tbl.overwrite_table(tbl.sorted_by(listening.user_history(versions), ["user_id", "valid_from"]), "dimension_tables.user_history")

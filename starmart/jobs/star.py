@@ -11,16 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import log_lines, play_log, song_catalog, song_catalog_with_path, song_files
+from starmart.jobs.common import log_lines, play_log, read_table, song_catalog, song_catalog_with_path, song_files
 from starmart.functions.calendar import epoch_ms_to_timestamp
 from starmart.operators import checks, star
 from starmart.operators.joins import join_on
+from starmart.operators.reports import churned_users
 from starmart.operators.staging import stage_events as _stage_events
-from starmart.plans.star_schema import OUTPUTS, PK_COLUMNS, StarWarehouse, append_star_schema as _append, build_star_schema as _build
-from starmart.schemas import ALL_TABLES, ARTISTS, EVENT_COLUMNS, SONG_COLUMNS, SONGPLAYS, SONGS, STAGED_EVENTS, STAGED_SONGS, TIME, USERS, TableSpec
+from starmart.plans.star_schema import OUTPUTS, PK_COLUMNS, StarWarehouse, append_star_schema as _append, build_star_schema as _build, store_star_schema
+from starmart.plans.erasure import erase_rows
+from starmart.schemas import ARTISTS, EVENT_COLUMNS, SONG_COLUMNS, SONGPLAYS, SONGS, STAGED_EVENTS, STAGED_SONGS, TIME, USERS, TableSpec
 from starmart.sources import tables as tbl
 from starmart.sources.events import parse_log_lines as _parse_lines
-from starmart.sources.songs import song_records
+from starmart.sources.songs import song_records, split_bodies, typed_records
 
 WAREHOUSE = StarWarehouse()
 
@@ -124,30 +126,27 @@ def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Writes the staged events table and returns it read back.
     """
-    name = WAREHOUSE.name(STAGED_EVENTS)
-    tbl.create_namespaces(spark, WAREHOUSE.namespaces())
-    tbl.write_spec(_stage_events(play_log(spark, tables_dir)), STAGED_EVENTS, name)
-    return spark.table(name)
+    return _write_and_read(spark, _stage_events(play_log(spark, tables_dir)), STAGED_EVENTS)
 
 
 def load_song_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged songs parsed from every delivered song file, invalid UTF-8 repaired.
 
-    Writes the staged songs table (the ten catalog fields) and returns the parsed rows with
-    their file path.
+    Bodies are parsed once, into a table of records with their file path, which is returned. The staged songs table gets their ten
+    catalog fields, and what no JSON value could be read from goes to a quarantine with its path. All three change at once.
     """
-    rows = song_records(song_files(spark, tables_dir).select("path", "body"))
-    name = WAREHOUSE.name(STAGED_SONGS)
-    tbl.create_namespaces(spark, WAREHOUSE.namespaces())
-    tbl.write_spec(rows, STAGED_SONGS, name)
-    return rows
+    read = lambda version: tbl.read_version(spark, version)
+    staging = f"{WAREHOUSE.prefix}{STAGED_SONGS.namespace}"
+    parsed = read(tbl.write_version(split_bodies(song_files(spark, tables_dir).select("path", "body")), f"{staging}.song_file_texts"))
+    records = tbl.write_version(typed_records(parsed.drop("unread")), f"{staging}.song_file_records")
+    unread = tbl.write_version(parsed.where("unread != ''").select("path", "unread"), f"{staging}.unread_song_text")
+    tbl.publish(spark, [records, unread, tbl.write_spec_version(read(records), STAGED_SONGS, WAREHOUSE.name(STAGED_SONGS))])
+    return read(records)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, spec) -> DataFrame:
     tbl.create_namespaces(spark, WAREHOUSE.namespaces())
-    name = WAREHOUSE.name(spec)
-    tbl.write_spec(df, spec, name)
-    return spark.table(name)
+    return tbl.write_spec(df, spec, WAREHOUSE.name(spec))
 
 
 def build_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,36 +193,31 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reset_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star schema, then replace every table by an empty typed one; returns the rows before and after."""
-    _build(spark, play_log(spark, tables_dir), song_catalog(spark, tables_dir), WAREHOUSE)
-    names = {s: WAREHOUSE.name(s) for s in ALL_TABLES}
-    before = {s: spark.table(n).count() for s, n in names.items()}
-    tbl.drop_namespaces(spark, WAREHOUSE.namespaces())
-    tbl.reset_star_schema(spark, prefix=WAREHOUSE.prefix)
-    rows = [(n, len(spark.table(n).columns), before[s], spark.table(n).count()) for s, n in names.items()]
+    _, before, _ = store_star_schema(spark, play_log(spark, tables_dir), song_catalog(spark, tables_dir), WAREHOUSE)
+    after = tbl.reset_star_schema(spark, prefix=WAREHOUSE.prefix)
+    rows = [(WAREHOUSE.name(s), len(df.columns), before[s], df.count()) for s, df in after.items()]
     return spark.createDataFrame(rows, "table_name string, column_count int, rows_before bigint, rows_after bigint")
 
 
 def reload_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the star schema, load it again with newly delivered files, and count the rows added and removed per table.
 
-    The second load takes only the warehouse's location from the first. Its songs are the newest version of each delivered
+    The songs of the second load are the newest version of each delivered
     file, and the catalog rows of all other files. Surrogate keys are not compared.
     """
     log, catalog = play_log(spark, tables_dir), song_catalog_with_path(spark, tables_dir)
-    _build(spark, log, catalog.select(*SONG_COLUMNS), WAREHOUSE)
-    tbl.open_tables(spark, [WAREHOUSE.name(s) for s in OUTPUTS])
-    before = {s: spark.table(WAREHOUSE.name(s)) for s in OUTPUTS}  # each load has its own files, so these stay readable
+    before, _, _ = store_star_schema(spark, log, catalog.select(*SONG_COLUMNS), WAREHOUSE)  # each load has its own files
     files = song_files(spark, tables_dir)
     newest = files.groupBy("path").agg(F.max_by("body", "modified").alias("body"))
     others = catalog.join(files.select(F.col("path").alias("source_path")), "source_path", "left_anti")
     songs = song_records(newest).select(*SONG_COLUMNS).unionByName(others.select(*SONG_COLUMNS))
     events = log.select(*EVENT_COLUMNS).unionByName(_parse_lines(log_lines(spark, tables_dir)).select(*EVENT_COLUMNS))
-    _build(spark, events, songs, WAREHOUSE)
+    after, _, _ = store_star_schema(spark, events, songs, WAREHOUSE)
 
     def compared(spec: TableSpec) -> DataFrame:
         columns = [c for c in spec.columns if c != "songplay_id"]
         side = lambda df, name: df.select(*columns, F.lit(int(name == "old")).alias("old"), F.lit(int(name == "new")).alias("new"))
-        copies = side(before[spec], "old").unionByName(side(spark.table(WAREHOUSE.name(spec)), "new")).groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        copies = side(before[spec], "old").unionByName(side(after[spec], "new")).groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
         total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
         more = F.greatest(F.col("new") - F.col("old"), F.lit(0))
         less = F.greatest(F.col("old") - F.col("new"), F.lit(0))
@@ -310,9 +304,40 @@ def preview_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the star schema from the activity log, then append the newly arrived log lines."""
-    _build(spark, play_log(spark, tables_dir), song_catalog(spark, tables_dir), WAREHOUSE)
-    new = _parse_lines(log_lines(spark, tables_dir))
-    return _append(spark, new, song_catalog(spark, tables_dir), WAREHOUSE)
+    """Build the star schema from the activity log, then append the newly arrived log lines; returns the fact rows added.
+
+    Works in namespaces of its own, so that it can run beside other loads.
+    """
+    wh, songs = StarWarehouse("appended_"), song_catalog(spark, tables_dir)
+    _build(spark, play_log(spark, tables_dir), songs, wh)
+    return _append(spark, _parse_lines(log_lines(spark, tables_dir)), songs, wh)
+
 
+def extend_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append newly arrived plays to the stored fact, which gains the column ab_variant that only newer log files carry.
 
+    Returns the whole fact afterwards. Works in namespaces of its own, so that it can run beside other loads.
+    """
+    wh, songs = StarWarehouse("extended_"), song_catalog(spark, tables_dir)
+    store_star_schema(spark, play_log(spark, tables_dir), songs, wh)
+    new = _parse_lines(log_lines(spark, tables_dir), texts={"ab_variant": "abVariant"})
+    _append(spark, new, songs, wh, extra={"ab_variant": F.col("ab_variant")})
+    fact = tbl.stored_tables(spark, [wh.name(SONGPLAYS)])[wh.name(SONGPLAYS)]
+    return tbl.read_folders(spark, fact["folders"], fact["columns"])
+
+
+def erase_cancelled_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the listeners who cancelled from all stored tables with personal data; returns the rows before, erased and after.
+
+    Works in namespaces of its own, so that it can run beside other loads.
+    """
+    wh = StarWarehouse("erasure_")
+    store_star_schema(spark, play_log(spark, tables_dir), song_catalog(spark, tables_dir), wh)
+    snapshot = f"{wh.prefix}{USERS.namespace}.user_snapshot"
+    tbl.overwrite_table(read_table(spark, tables_dir, "user_snapshot"), snapshot)
+    called = {wh.name(STAGED_EVENTS): "staged_events", wh.name(SONGPLAYS): "songplays", wh.name(USERS): "users", snapshot: "user_snapshot"}
+    keys = {name: "userId" if name == wh.name(STAGED_EVENTS) else "user_id" for name in called}
+    cancelled = churned_users(play_log(spark, tables_dir)).select("user_id")
+    report, _ = erase_rows(spark, keys, cancelled)
+    names = F.create_map(*[F.lit(x) for pair in called.items() for x in pair])
+    return report.withColumn("table_name", names[F.col("table_name")])

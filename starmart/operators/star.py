@@ -61,8 +61,8 @@ def play_song_pairs(
     return joined.select(*play_columns, *song_columns)
 
 
-def fact_rows(pairs: DataFrame) -> DataFrame:
-    """Project play/song pairs to the fact columns (without the surrogate key)."""
+def fact_rows(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Project play/song pairs to the fact columns (without the surrogate key) and any ``extra`` ones."""
     return pairs.select(
         F.col("ts").cast("bigint").alias("start_time"),
         F.col("userId").alias("user_id"),
@@ -72,6 +72,7 @@ def fact_rows(pairs: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *extra,
     )
 
 
@@ -80,18 +81,19 @@ def songplay_rows(
     songs: DataFrame,
     match: Sequence[tuple[str, str]] = TITLE_MATCH,
     keep_null_time: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Fact rows (no key) from raw or staged events and the staged catalog.
 
     Pairs whose play has a NULL ``ts`` are left out unless ``keep_null_time`` (used by the
-    NOT NULL check, which must see them).
+    NOT NULL check, which must see them). ``extra`` columns of the events are carried along.
     """
     plays = filter_song_plays(events)
     if not keep_null_time:
         plays = plays.where(F.col("ts").isNotNull())
-    cols = ["ts", "userId", "level", "sessionId", "location", "userAgent"]
+    cols = ["ts", "userId", "level", "sessionId", "location", "userAgent", *extra]
     pairs = play_song_pairs(plays, songs, match, play_columns=cols)
-    return fact_rows(pairs)
+    return fact_rows(pairs, extra)
 
 
 def null_time_pairs(events: DataFrame, songs: DataFrame, match: Sequence[tuple[str, str]] = TITLE_MATCH) -> DataFrame:
@@ -189,13 +191,3 @@ def dim_time(events: DataFrame) -> DataFrame:
     """
     times = filter_song_plays(events).where(F.col("ts").isNotNull()).select("ts").distinct()
     return times.select(*calendar_columns("ts"))
-
-
-def join_events_to_songs(events: DataFrame, songs: DataFrame, on: Sequence[tuple[str, str]] = TITLE_MATCH) -> DataFrame:
-    """Inner many-to-many equi-join of plays to catalog songs (NULL never matches)."""
-    return play_song_pairs(filter_song_plays(events), songs, on)
-
-
-def fact_songplays(events: DataFrame, songs: DataFrame, on: Sequence[tuple[str, str]] = TITLE_MATCH) -> DataFrame:
-    """The songplays fact: join, keep songs with an id and plays with a time, add the key."""
-    return build_songplays(events, songs, on)

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.calendar import epoch_ms_to_timestamp
 from starmart.operators.star import dim_time
-from starmart.schemas import EVENT_COLUMNS, SONG_COLUMNS
+from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SONG_COLUMNS
 from starmart.sources.events import parse_log_lines
+from starmart.sources import tables as tbl
 
 MERGED_SONG_COLUMNS = [
     "song_id", "title", "artist_id", "artist_name", "artist_location", "artist_latitude",
@@ -70,53 +72,42 @@ def merge_time_dim(spark: SparkSession, table: str, new_plays: DataFrame) -> Dat
     current = spark.table(table)
     fresh = dim_time(new_plays)
     missing = fresh.join(current.select("start_time"), "start_time", "left_anti")
-    missing = missing.select(*current.columns).checkpoint(eager=True)
-    missing.write.insertInto(table)
+    tbl.append_table(missing, table)
     return spark.table(table)
 
 
-LEDGER_SCHEMA = "batch_id bigint, log_file string, status string, recorded_at timestamp, line_count bigint"
+LEDGER_COLUMNS = ["batch_id", "log_file", "status", "recorded_at", "line_count"]
 
 
-def resume_ingest(spark: SparkSession, lines: DataFrame, ledger_path: str, target_path: str) -> DataFrame:
-    """Parse and store every log file of ``lines`` not yet committed in the ledger, exactly once.
+def resume_ingest(spark: SparkSession, lines: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
+    """Parse and store every log file of ``lines`` not yet committed, exactly once.
 
-    The ledger (Parquet at ``ledger_path``) is append-only. A run appends 'started' rows for its
-    batch, writes the parsed rows to ``target_path/batch_id=<n>`` (overwriting only that folder,
-    so a retried write is harmless), and then appends 'committed' rows with line counts. Readers
-    only trust rows of committed batches, so a stop before the commit loses nothing (the files
-    are taken again by the next run) and a stop after it repeats nothing. Returns the rows stored
-    by this run.
+    ``ledger`` records the files of earlier loads. The run's own ledger and rows are the stored tables ``<name>_ledger`` and
+    ``<name>_events``. 'started' entries are published first; rows and 'committed' entries then at once, so a stop before that
+    loses nothing (the next run takes the files again) and one after it repeats nothing. Returns the stored rows of all files that
+    ``ledger`` has not as committed, whichever run stored them.
     """
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    committed = ledger.where(F.col("status") == "committed").select("log_file").distinct()
-    pending = lines.select("log_file").distinct().join(committed, "log_file", "left_anti")
-    batch_id = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
-    now = F.current_timestamp()
-    pending = pending.checkpoint(eager=True)
-    started = pending.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "log_file", F.lit("started").alias("status"),
-                             now.alias("recorded_at"), F.lit(None).cast("bigint").alias("line_count"))
-    started.write.mode("append").parquet(ledger_path)
-
-    todo = lines.join(pending, "log_file", "left_semi")
-    parsed = parse_log_lines(todo).select(*EVENT_COLUMNS, "log_file", "line_no")
-    batch_dir = f"{target_path.rstrip('/')}/batch_id={batch_id}"
-    parsed.write.mode("overwrite").parquet(batch_dir)
-    stored = spark.read.parquet(batch_dir)
-    counts = stored.groupBy("log_file").agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
-    commits = pending.join(counts, "log_file", "left").select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "log_file", F.lit("committed").alias("status"),
-        F.current_timestamp().alias("recorded_at"), F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-    )
-    commits.write.mode("append").parquet(ledger_path)
-    return stored
-
-
-def committed_rows(spark: SparkSession, ledger_path: str, target_path: str) -> DataFrame:
-    """All stored rows of committed batches (what downstream readers should use)."""
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    ok = ledger.where(F.col("status") == "committed").select("batch_id").distinct()
-    return spark.read.parquet(target_path).join(ok, "batch_id", "left_semi")
+    ledger_name, rows_name = f"{name}_ledger", f"{name}_events"
+    tbl.create_namespaces(spark, [name.partition(".")[0]])
+    if not tbl.open_tables(spark, [ledger_name]):
+        columns = T.StructType([*EVENT_SCHEMA.fields, T.StructField("log_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
+        events = spark.createDataFrame([], columns)
+        tbl.publish(spark, [tbl.write_version(ledger.select(*LEDGER_COLUMNS).limit(0), ledger_name), tbl.write_version(events, rows_name)])
+    committed = lambda entries: entries.where("status = 'committed'").select("log_file")
+    own = spark.table(ledger_name)
+    known = ledger.select(*LEDGER_COLUMNS).unionByName(own)
+    batch = known.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
+    pending = lines.select("log_file").distinct().join(committed(known), "log_file", "left_anti")
+    entry = lambda status, count: [F.lit(batch).cast("long").alias("batch_id"), "log_file", F.lit(status).alias("status"), F.current_timestamp().alias("recorded_at"), count.cast("long").alias("line_count")]
+    started = tbl.write_addition(pending.select(*entry("started", F.lit(None))), ledger_name)
+    tbl.publish(spark, [started])
+    todo = tbl.read_version(spark, started).select("log_file")
+    if not todo.isEmpty():
+        batch_lines = lines.join(todo, "log_file", "left_semi")
+        rows = tbl.write_addition(parse_log_lines(batch_lines).select(*EVENT_COLUMNS, "log_file", "line_no"), rows_name)
+        read = batch_lines.groupBy("log_file").agg(F.count_distinct("line_no").alias("n"))
+        tbl.publish(spark, [rows, tbl.write_addition(read.select(*entry("committed", F.col("n"))), ledger_name)])
+    return spark.table(rows_name).join(committed(ledger).distinct(), "log_file", "left_anti").select(*EVENT_COLUMNS, "log_file", "line_no")
 
 
 def export_by_month(fact: DataFrame, path: str) -> DataFrame:

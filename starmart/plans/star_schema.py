@@ -1,24 +1,25 @@
 """Load, append and export the star schema.
 
-:func:`build_star_schema` stages both sources as tables, derives the fact and the four
-dimensions from the staged tables, checks them, and only then replaces the stored tables, all at
-once: a run that fails or stops before that leaves the previous load in place.
+:func:`build_star_schema` stages both sources, derives the fact and the four dimensions from what was staged, counts rows and
+NULLs while writing, and only then publishes all seven tables at once: a run that fails a check or stops before that leaves
+the previous load in place.
 
-:func:`append_star_schema` adds a batch of new plays: fact ids continue above the stored maximum
-and ``users`` and ``time`` receive the batch's distinct rows by insert, without rewriting.
+:func:`append_star_schema` adds a batch of new plays: fact ids continue above the stored maximum, and ``users`` and ``time`` receive
+the batch's distinct rows. All three change at once, so a stopped append can be repeated.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks, star
 from starmart.operators.staging import stage_events
 from starmart.schemas import (
     ARTISTS,
+    EVENT_COLUMNS,
     SONG_COLUMNS,
     SONGPLAYS,
     SONGS,
@@ -28,7 +29,6 @@ from starmart.schemas import (
     USERS,
     TableSpec,
 )
-from starmart.session import shared_dir
 from starmart.sources import tables as tbl
 
 
@@ -49,36 +49,47 @@ OUTPUTS = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 PK_COLUMNS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
 
 
-def derive_outputs(staged_events: DataFrame, staged_songs: DataFrame, wh: StarWarehouse, start: int = 0) -> dict[str, DataFrame]:
+def derive_outputs(staged_events: DataFrame, staged_songs: DataFrame) -> dict[TableSpec, DataFrame]:
     """The five star tables computed from the staged events and songs."""
     return {
-        "songplays": star.build_songplays(staged_events, staged_songs, start=start),
-        "users": star.dim_users(staged_events),
-        "songs": star.dim_songs(staged_songs),
-        "artists": star.dim_artists(staged_songs),
-        "time": star.dim_time(staged_events),
+        SONGPLAYS: star.build_songplays(staged_events, staged_songs),
+        USERS: star.dim_users(staged_events),
+        SONGS: star.dim_songs(staged_songs),
+        ARTISTS: star.dim_artists(staged_songs),
+        TIME: star.dim_time(staged_events),
     }
 
 
-def stage_sources(spark: SparkSession, log: DataFrame, songs: DataFrame, wh: StarWarehouse) -> tuple[DataFrame, DataFrame]:
-    """Write the staged events and staged songs tables and return them read back."""
-    tbl.create_namespaces(spark, wh.namespaces())
-    ev_name, so_name = wh.name(STAGED_EVENTS), wh.name(STAGED_SONGS)
-    tbl.write_spec(stage_events(log), STAGED_EVENTS, ev_name)
-    tbl.write_spec(songs.select(*SONG_COLUMNS), STAGED_SONGS, so_name)
-    return spark.table(ev_name), spark.table(so_name)
+# What the sources must hold for every row to reach the star tables.
+SOURCE_KEYS = {STAGED_EVENTS: ("ts", "userId"), STAGED_SONGS: ("song_id", "artist_id")}
 
 
-def stored_counts(spark: SparkSession, wh: StarWarehouse) -> DataFrame:
-    """table_name, row_count of the five stored tables."""
-    parts = [
-        spark.table(wh.name(s)).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(s.name).alias("table_name"), "row_count")
-        for s in OUTPUTS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def store_star_schema(spark: SparkSession, log: DataFrame, songs: DataFrame, wh: StarWarehouse = StarWarehouse(), reject_nulls: bool = False) -> tuple[dict[TableSpec, DataFrame], dict[TableSpec, int], DataFrame]:
+    """Replace the star schema with one built from ``log`` and ``songs``.
+
+    Returns the seven tables as written, their row counts, and the repeated dimension keys. Rows whose key is NULL in a source stay
+    out of the tables that need it. With ``reject_nulls`` they fail the load instead: it raises
+    :class:`~starmart.operators.checks.CheckFailed`, and no table changes.
+    """
+    tbl.create_namespaces(spark, wh.namespaces())
+    counted, versions = {}, {}
+
+    def write(spec: TableSpec, df: DataFrame) -> DataFrame:
+        counted[spec] = Observation()
+        versions[spec] = tbl.write_spec_version(df, replace(spec, required=SOURCE_KEYS.get(spec, spec.required)), wh.name(spec), counted[spec])
+        return tbl.read_version(spark, versions[spec])
+
+    staged = {STAGED_EVENTS: write(STAGED_EVENTS, stage_events(log)), STAGED_SONGS: write(STAGED_SONGS, songs.select(*SONG_COLUMNS))}
+    nulls = {f"{s.name}.{c}": counted[s].get[c] for s, keys in SOURCE_KEYS.items() for c in keys}
+    if reject_nulls and any(nulls.values()):
+        raise checks.CheckFailed("NULLs in key columns: " + ", ".join(f"{c}={n}" for c, n in nulls.items() if n))
+    outputs = {spec: write(spec, df) for spec, df in derive_outputs(*staged.values()).items()}
+    if missing := [f"{s.name}.{c}" for s in outputs for c in s.required if counted[s].get[c]]:
+        raise checks.CheckFailed("NULLs in required columns: " + ", ".join(missing))
+    keys = {s.name: df for s, df in outputs.items() if s.name in PK_COLUMNS}
+    repeats = tbl.write_version(checks.check_primary_key(keys, PK_COLUMNS), f"{wh.prefix}{STAGED_EVENTS.namespace}.dimension_key_repeats")
+    tbl.publish(spark, [*versions.values(), repeats])
+    return staged | outputs, {s: counted[s].get["rows"] for s in versions}, tbl.read_version(spark, repeats)
 
 
 def build_star_schema(
@@ -86,27 +97,11 @@ def build_star_schema(
     log: DataFrame,
     songs: DataFrame,
     wh: StarWarehouse = StarWarehouse(),
-    reject_nulls: bool = True,
+    reject_nulls: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the star schema with one built from ``log`` and ``songs``.
-
-    Returns (stored row counts, repeated dimension keys). Raises
-    :class:`~starmart.operators.checks.CheckFailed` before replacing anything when a required
-    column holds NULLs and ``reject_nulls`` is set.
-    """
-    ev, so = stage_sources(spark, log, songs, wh)
-    outputs = derive_outputs(ev, so, wh)
-    versions = {spec.name: tbl.write_spec_version(outputs[spec.name], spec, wh.name(spec)) for spec in OUTPUTS}
-    written = {n: spark.read.parquet(v["path"]) for n, v in versions.items()}
-    nulls = checks.check_not_null(written, {s.name: list(s.required) for s in OUTPUTS})
-    if reject_nulls:
-        checks.reject_nulls(nulls)
-    report = f"{wh.prefix}{STAGED_EVENTS.namespace}.dimension_key_repeats"
-    repeats = tbl.write_version(checks.check_primary_key({k: written[k] for k in PK_COLUMNS}, PK_COLUMNS), report)
-    tbl.publish(spark, [*versions.values(), repeats])
-    # Five rows; taken now so the result stays valid after a later run replaces the tables.
-    counts = stored_counts(spark, wh).collect()
-    return spark.createDataFrame(counts, "table_name string, row_count bigint"), spark.table(report)
+    """:func:`store_star_schema`, returning the row counts of the five star tables and the repeated dimension keys."""
+    _, counts, repeats = store_star_schema(spark, log, songs, wh, reject_nulls)
+    return spark.createDataFrame([(s.name, counts[s]) for s in OUTPUTS], "table_name string, row_count bigint"), repeats
 
 
 def append_star_schema(
@@ -114,27 +109,30 @@ def append_star_schema(
     new_log: DataFrame,
     songs: DataFrame,
     wh: StarWarehouse = StarWarehouse(),
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Append new plays to an existing star schema; returns the fact rows added.
 
-    Fact ids start one above the stored maximum. ``users`` and ``time`` get the batch's
-    distinct rows by insert (rows equal to stored ones remain repeated, as a plain insert
-    would leave them); ``songs`` and ``artists`` are unchanged.
+    Fact ids start one above the stored maximum. ``users`` and ``time`` get the batch's distinct rows (rows equal to stored ones
+    remain repeated, as a plain insert would leave them); ``songs`` and ``artists`` are unchanged. ``extra`` names further columns
+    of the fact, computed from the columns of ``new_log``; the stored table gains those that it lacks, with NULL in its old rows.
     """
-    fact_name = wh.name(SONGPLAYS)
+    fact, extra = wh.name(SONGPLAYS), extra or {}
     tbl.open_tables(spark, [wh.name(s) for s in OUTPUTS])
-    current_max = spark.table(fact_name).agg(F.max("songplay_id")).first()[0]
-    start = 0 if current_max is None else int(current_max) + 1
+    columns = spark.table(fact).schema
+    start = spark.table(fact).agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0))).first()[0]
+    plays = new_log.select(*EVENT_COLUMNS, *[c.alias(n) for n, c in extra.items()])
+    added = star.number_rows(star.songplay_rows(plays, songs, extra=list(extra)), start)
+    for field in added.schema.fields:
+        columns = columns if field.name in columns.names else columns.add(field)
     staged = stage_events(new_log)
-    rows = star.songplay_rows(staged, songs)
-    added = star.number_rows(rows, start).select(*star.FACT_COLUMNS)
-    shared_dir(spark)
-    # Materialise the ids once so the fact append and the returned rows agree.
-    added = added.checkpoint(eager=True)
-    tbl.append_table(star.dim_users(staged), wh.name(USERS))
-    tbl.append_table(star.dim_time(staged), wh.name(TIME))
-    tbl.append_table(added, fact_name)
-    return added
+    versions = [
+        tbl.write_addition(added, fact, columns),
+        tbl.write_addition(star.dim_users(staged), wh.name(USERS)),
+        tbl.write_addition(star.dim_time(staged), wh.name(TIME)),
+    ]
+    tbl.publish(spark, versions)
+    return tbl.read_version(spark, versions[0])
 
 
 def load_star_schema(spark: SparkSession, log_path: str, song_path: str, mode: str = "overwrite", wh: StarWarehouse = StarWarehouse()) -> DataFrame:

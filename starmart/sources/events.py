@@ -11,10 +11,12 @@ Two entry points read events:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.json import is_blank, with_parsed_object, with_typed_fields
+from starmart.functions.json import is_blank, json_string, with_parsed_object, with_typed_fields
 from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 # userId is declared text, but some producers write it as a JSON number.
@@ -31,9 +33,13 @@ def scan_event_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def classify_log_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields and a ``line_status`` of 'blank', 'bad' or 'ok'."""
-    with_obj = with_parsed_object(lines, "line", "_obj", "_raw")
+def classify_log_lines(lines: DataFrame, texts: Mapping[str, str] | None = None) -> DataFrame:
+    """Every line with its parsed fields and a ``line_status`` of 'blank', 'bad' or 'ok'.
+
+    ``texts`` adds columns for further top-level keys (column name to key), NULL where the value is no JSON string. A line whose
+    object repeats a key is 'bad', since no value of it can be preferred.
+    """
+    with_obj = with_parsed_object(lines, "line", "_obj", "_raw").withColumns({c: json_string("_obj", key) for c, key in (texts or {}).items()})
     typed = with_typed_fields(with_obj, "_obj", "_raw", EVENT_SCHEMA, NUMERIC_TEXT_FIELDS)
     status = (
         F.when(is_blank("line"), F.lit("blank"))
@@ -41,7 +47,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_types_ok"), F.lit("ok"))
         .otherwise(F.lit("bad"))
     )
-    others = [c for c in lines.columns if c not in EVENT_COLUMNS]
+    others = [c for c in [*lines.columns, *(texts or {})] if c not in EVENT_COLUMNS]
     return typed.select(*EVENT_COLUMNS, *others, status.alias("line_status"))
 
 
@@ -61,20 +67,15 @@ def earliest_delivery(lines: DataFrame, key: tuple[str, ...] = ("log_file", "lin
     )
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Typed events of the good lines, each (log_file, line_no) from its earliest delivery."""
+def parse_log_lines(lines: DataFrame, texts: Mapping[str, str] | None = None) -> DataFrame:
+    """Typed events of the good lines, each (log_file, line_no) from its earliest delivery; ``texts`` as in
+    :func:`classify_log_lines`."""
     first = earliest_delivery(lines)
-    parsed = classify_log_lines(first)
-    return parsed.where(F.col("line_status") == "ok").select(*EVENT_COLUMNS, "log_file", "line_no", "arrived_at")
+    parsed = classify_log_lines(first, texts)
+    return parsed.where(F.col("line_status") == "ok").select(*EVENT_COLUMNS, "log_file", "line_no", "arrived_at", *(texts or {}))
 
 
 def quarantine_log_lines(lines: DataFrame) -> DataFrame:
     """Every delivery of a non-blank line that is not one well-typed event object."""
     parsed = classify_log_lines(lines.select("log_file", "line_no", "arrived_at", "line"))
     return parsed.where(F.col("line_status") == "bad").select("log_file", "line_no", "arrived_at", "line")
-
-
-def first_rows(df: DataFrame, key: list[str], order: list) -> DataFrame:
-    """One row per key: the first in ``order``. Uses a window, so only for bounded groups."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -49,13 +49,9 @@ def test_failed_check_keeps_previous_tables(spark, sf0001):
     log, songs = play_log(spark, sf0001), song_catalog(spark, sf0001)
     build_star_schema(spark, log, songs, wh)
     before = _snapshot(spark, wh)
-    # Made-up catalog whose every row has the same title, so the next load's check runs on real
-    # rows; a NULL required key is forced through a catalog row without id by the check's own
-    # input below.
-    from starmart.operators import checks
-
-    with pytest.raises(CheckFailed):
-        checks.reject_nulls(checks.check_not_null({"t": spark.createDataFrame([(None,)], "k string")}, {"t": ["k"]}))
+    keyless = songs.unionByName(songs.limit(1).withColumn("song_id", F.lit(None).cast("string")))  # made up: one song without an id
+    with pytest.raises(CheckFailed, match="song_id"):
+        build_star_schema(spark, log, keyless, wh, reject_nulls=True)
     assert _snapshot(spark, wh) == before
 
 
@@ -74,29 +70,36 @@ def test_append_continues_ids(spark, sf0001):
     assert spark.table(f"{wh.prefix}dimension_tables.users").count() == users_before + star.dim_users(new).count()
 
 
-def test_resume_is_exactly_once(spark, sf0001, tmp_path):
-    lines = log_lines(spark, sf0001)
-    ledger = str(tmp_path / "ledger")
-    read_table(spark, sf0001, "ingest_ledger").write.parquet(ledger)
-    target = str(tmp_path / "events")
-    committed = {r.log_file for r in spark.read.parquet(ledger).where("status = 'committed'").collect()}
-    first = ingest.resume_ingest(spark, lines, ledger, target)
-    expected = ev.parse_log_lines(lines.where(~F.col("log_file").isin(list(committed))))
-    assert rows_of(first) == rows_of(expected.select(*first.columns))
-    again = ingest.resume_ingest(spark, lines, ledger, target)
-    assert again.count() == 0
-    assert ingest.committed_rows(spark, ledger, target).count() == first.count()
-
-
-def test_resume_after_stop_before_commit(spark, sf0001, tmp_path):
-    lines = log_lines(spark, sf0001)
-    ledger, target = str(tmp_path / "ledger"), str(tmp_path / "events")
-    read_table(spark, sf0001, "ingest_ledger").write.parquet(ledger)
-    # Simulate a run that stopped after writing its rows but before its commit rows.
-    spark.createDataFrame([(99, "log_data/x.json", "started", None, None)], ingest.LEDGER_SCHEMA).write.mode("append").parquet(ledger)
-    ev.parse_log_lines(lines).select("log_file", "line_no").write.parquet(f"{target}/batch_id=99")
-    done = ingest.resume_ingest(spark, lines, ledger, target)
-    assert ingest.committed_rows(spark, ledger, target).count() == done.count()
+def test_resume_is_exactly_once(spark, sf0001):
+    lines, ledger = log_lines(spark, sf0001), read_table(spark, sf0001, "ingest_ledger")
+    name = f"staging_tables.t{uuid.uuid4().hex[:8]}"
+    committed = {r.log_file for r in ledger.where("status = 'committed'").collect()}
+    expected = rows_of(ev.parse_log_lines(lines.where(~F.col("log_file").isin(list(committed)))).drop("arrived_at"))
+    assert rows_of(ingest.resume_ingest(spark, lines, ledger, name)) == expected
+    stored = spark.table(f"{name}_events").count()
+    assert rows_of(ingest.resume_ingest(spark, lines, ledger, name)) == expected
+    assert spark.table(f"{name}_events").count() == stored == len(expected)
+
+
+def test_resume_after_a_stop(spark, sf0001, monkeypatch):
+    lines, ledger = log_lines(spark, sf0001), read_table(spark, sf0001, "ingest_ledger")
+    name = f"staging_tables.t{uuid.uuid4().hex[:8]}"
+    publish, calls = tbl.publish, []
+
+    def stops(session, versions):
+        calls.append(1)
+        if len(calls) == 3:  # rows are written, but not published
+            raise InterruptedError
+        publish(session, versions)
+
+    monkeypatch.setattr(tbl, "publish", stops)
+    with pytest.raises(InterruptedError):
+        ingest.resume_ingest(spark, lines, ledger, name)
+    rows = ingest.resume_ingest(spark, lines, ledger, name)
+    assert rows.count() == rows.select("log_file", "line_no").distinct().count() > 0
+    statuses = {(r.log_file, r.status): r["count"] for r in spark.table(f"{name}_ledger").groupBy("log_file", "status").count().collect()}
+    assert {n for (_, status), n in statuses.items() if status == "started"} == {2}
+    assert {n for (_, status), n in statuses.items() if status == "committed"} == {1}
 
 
 def test_merges_are_idempotent(spark, sf0001):
