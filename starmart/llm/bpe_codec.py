@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,13 @@ def encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     return encode
 
 
+def in_parts(rows: pa.Array, sizes: pa.Array, at_once: int = 1_000_000) -> Iterator[pa.Array]:
+    """A batch in runs of rows of bounded size, so that little is unpacked at a time; an empty one as it is."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False)) // at_once
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
+    return (rows[a:b] for a, b in zip(bounds, bounds[1:]))
+
+
 def join_halves(left: np.ndarray, right: np.ndarray, encode: Callable[[str], bytes], tokens: list[bytes], window: int = 16) -> np.ndarray:
     """The ids of two neighbouring stretches of one text, from the ids that each has alone."""
     inside = lambda i: tokens[i][:1] and 0x80 <= tokens[i][0] < 0xC0  # the token starts within a character
@@ -76,9 +84,12 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = encoder(vocabulary)
         for texts in batches:
-            ids = [encode_text(t) if t else b"" for t in texts.to_pylist()]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            parts = []
+            for some in in_parts(texts, pc.utf8_length(texts)):
+                ids = [encode_text(t) if t else b"" for t in some.to_pylist()]
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+            yield pa.concat_arrays(parts)
 
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [np.asarray(x, np.int32) for x in rows.sort_values("_part")["_ids"]]
@@ -110,10 +121,13 @@ def decode(docs: DataFrame, tokenizer_file: str | None = None, ids: str = "token
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.array([*tokens, b""], dtype=object)
-        for rows in batches:
-            values = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            pieces = table[np.where((values < 0) | (values >= len(tokens)), len(tokens), values)]
-            ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
-            yield pa.array([b"".join(pieces[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+        for batch in batches:
+            parts = []
+            for rows in in_parts(batch, batch.value_lengths()):
+                values = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+                pieces = table[np.where((values < 0) | (values >= len(tokens)), len(tokens), values)]
+                ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+                parts.append(pa.array([b"".join(pieces[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string()))
+            yield pa.concat_arrays(parts)
 
     return docs.withColumn(into, text_of(F.col(ids)))

@@ -63,7 +63,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
             end = m.end()
             found.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
-    found += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if card_number("".join(DIGITS.findall(m[0])))]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= sum(map(len, DIGITS.findall(m[0]))) <= 15]
     return found

@@ -9,6 +9,8 @@ All work is done with DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,6 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, dict[s
     return budgets
 
 
-def words(text: str = "text") -> Column:
-    """A token measure for plain texts: their words. Pass a column of real token counts where there is one."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-
-
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """A small table written to the shared folder: Spark then knows its size when it plans joins."""
     folder = run_dir(table.sparkSession, purpose)
@@ -104,3 +101,29 @@ def mix(
     partly = (F.col("rest") > 0.5) & (order(F.col("whole"), F.col(doc_id)) <= F.coalesce("cut", F.lit(2**63 - 1)))
     times = F.col("whole") + partly.cast("int")
     return joined.withColumn("_times", times).where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))).drop(*keys, "whole", "rest", "cut", "_times")
+
+
+# Texts of each leaf, and their characters, that are counted to tell how many bytes its tokens have.
+SAMPLE_ROWS, SAMPLE_CHARS = 40, 60_000
+
+
+def with_estimated_tokens(docs: DataFrame, levels: list[str], count: Callable[[str], int], text: str = "text", into: str = "n_tokens") -> DataFrame:
+    """Add about how many tokens each text has, as its bytes by the bytes per token of its leaf (replacing a column of that name).
+
+    That ratio comes from a bounded sample of each leaf's texts, taken in the order of a hash and counted by ``count`` on the driver:
+    up to ``SAMPLE_ROWS`` of them, and no more once they reach ``SAMPLE_CHARS`` characters. NULL and empty texts have none.
+    """
+    some = docs.where(F.char_length(text) > 0).select(*levels, F.col(text).alias("_text"))
+    leaf = Window.partitionBy(*levels).orderBy(F.xxhash64("_text"))
+    some = some.withColumn("_rank", F.row_number().over(leaf)).where(F.col("_rank") <= SAMPLE_ROWS)
+    some = some.withColumn("_before", F.sum(F.char_length("_text")).over(leaf.rowsBetween(Window.unboundedPreceding, 0)) - F.char_length("_text"))
+    sizes: dict[tuple, list[int]] = {}
+    for row in some.where(F.col("_before") < SAMPLE_CHARS).select(*levels, "_text").toLocalIterator():
+        size = sizes.setdefault(tuple(row[:-1]), [0, 0])
+        size[0] += count(row[-1])
+        size[1] += len(row[-1].encode())
+    names = [f"_leaf{i}" for i in range(len(levels))]
+    types = ", ".join(f"{n} {docs.schema[c].dataType.simpleString()}" for n, c in zip(names, levels))
+    ratios = docs.sparkSession.createDataFrame([(*k, tokens / size) for k, (tokens, size) in sizes.items()], f"{types}, _ratio double")
+    joined = docs.drop(into).join(ratios, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(levels, names)], "left")
+    return joined.withColumn(into, F.coalesce(F.ceil(F.octet_length(text) * F.col("_ratio")), F.lit(0)).cast("long")).drop(*names, "_ratio")

@@ -46,7 +46,7 @@ def merges(word: bytes, vocabulary: Vocabulary) -> tuple[int, list[int]]:
 class Remembered(dict):
     """Results by chunk of text, computed when first asked for; emptied when ``limit`` are held."""
 
-    def __init__(self, compute: Callable, limit: int = 500_000, longest: int = 64):
+    def __init__(self, compute: Callable, limit: int = 250_000, longest: int = 64):
         self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, chunk: str):

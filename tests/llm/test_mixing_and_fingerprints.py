@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.jobs import count_document_tokens, mix_documents
-from starmart.llm.source_mixing import leaf_budgets, mix, words
+from starmart.llm.source_mixing import leaf_budgets, mix, with_estimated_tokens
 from starmart.llm.term_fingerprints import build_lexicon, fingerprint, likeness
 
 
+def words():
+    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
+
+
 def test_shortages_go_to_siblings_first(spark):
     supply = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 5.0), ("b", "x", 50.0), ("b", None, 1000.0), ("c", "z", 10.0)], "d string, l string, supply double")
     found = {(r.d, r.l): r.budget for r in leaf_budgets(supply, ["d", "l"], {"d": {"a": 4}}, F.lit(300.0)).collect()}
@@ -31,9 +35,17 @@ def test_mix_meets_the_budgets(spark):
 
 
 def test_documents_are_mixed_by_tokens(spark, sf001):
-    drawn = mix_documents(spark, sf001).select("doc_id", "n_tokens").distinct()
-    counted = count_document_tokens(spark, sf001).select("doc_id", "n_tokens")
-    assert drawn.count() > 100 and drawn.exceptAll(counted).count() == 0
+    drawn = mix_documents(spark, sf001).select("doc_id", "lang", "n_tokens")
+    counted = count_document_tokens(spark, sf001).select("doc_id", F.col("n_tokens").alias("exact"))
+    by_lang = drawn.join(counted, "doc_id").groupBy("lang").agg((F.sum("n_tokens") / F.sum("exact")).alias("off")).collect()
+    assert len(by_lang) == 4 and all(r.off == pytest.approx(1, abs=0.02) for r in by_lang)
+
+
+def test_estimates_of_odd_rows(spark):
+    rows = [(1, None, "en"), (2, "", "en"), (3, "é a", None), (4, "a b", None), (4, "a b", "de"), (None, "x", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = with_estimated_tokens(docs, ["lang"], lambda t: len(t.encode()), into="doc_id").collect()
+    assert sorted((r.doc_id, r.lang or "") for r in found) == [(0, "en"), (0, "en"), (1, "de"), (3, ""), (3, "de"), (4, "")]
 
 
 def test_fingerprints(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from starmart.llm.personal_data import find_personal_data, model_spans, plain_spans, trained
 from starmart.llm.secret_scan import find_secrets
@@ -34,6 +35,15 @@ def test_secrets_after_an_equals_sign(spark):
     assert [[texts[r.doc_id][s.start : s.end] for s in r.spans] for r in sorted(found)] == [[key], [key + "=="], [key + "=", key]]
 
 
+def test_many_strings_in_one_text(spark):
+    # Made up: lists of hashes and of ordinary names, as lock files have them.
+    lines = [f"{i:064x}\n" if i % 2 else f"some-package-name-{i:09d}\n" for i in range(100_000)]
+    start = time.monotonic()
+    (row,) = find_secrets(spark.createDataFrame([(1, "".join(lines))], "doc_id long, text string")).collect()
+    assert time.monotonic() - start < 60
+    assert [s.start for s in row.plain_spans] == [i // 2 * (65 + 28) + 28 for i in range(1, 100_000, 2)]
+
+
 def personal(text: str) -> list[tuple[str, int, int]]:
     digits = lambda m: [int(c) for c in m[0] if c.isdigit()]
     luhn = lambda d: sum(c if i % 2 == 0 else sum(divmod(2 * c, 10)) for i, c in enumerate(d[::-1])) % 10 == 0
@@ -49,6 +59,7 @@ def test_personal_data_patterns():
         text = "".join(draw.choices("a1.@-+ ()_9", k=draw.randint(1, 40)))
         assert plain_spans(text) == personal(text)
     assert plain_spans("9" * 200_000 + "a" * 200_000) == []
+    assert plain_spans("0" * 5000 + "1.1.1.1 " + "9" * 5000 + ".1.1.1") == [("ip", 0, 5007)]
 
 
 def test_personal_data_model(spark):
