@@ -214,7 +214,8 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     stars = near.select("hub", F.explode(pair).alias("x")).select("hub", "x.*").distinct().withColumn("label", F.col("node"))
     stars = compared(stars, held, words, percent).checkpoint()
 
-    members = met.select("hub", "node", "n").distinct()
+    # Hubs are compared with all that meet them by now, so only pairs of others are left.
+    members = met.where("node != hub").select("hub", "node", "n").distinct()
     labelled = members.join(connected_components(stars), "node", "left").select("hub", "node", "n", F.coalesce("component", "node").alias("label")).checkpoint()
     sizes = labelled.groupBy("hub", "label").count().groupBy("hub").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
     still_open = labelled.join(sizes.where("labels > 1"), "hub").select("hub", "node", "n", "label", (F.col("label") != F.col("main")).alias("outside"))
