@@ -177,10 +177,10 @@ def test_log_lines_match_python_odd(spark, odd):
 
 
 def test_split_json_values():
-    assert split_json_values('{"a": 1}\n\n{"b": "}{"}\n') == ['{"a": 1}', '{"b": "}{"}']
-    assert split_json_values("") == [] and split_json_values("  \n") == []
-    assert split_json_values('{\n  "a": 1\n}\n') == ['{\n  "a": 1\n}']
-    assert split_json_values('{"a": 1} {"b"') == ['{"a": 1}']
+    assert split_json_values('{"a": 1}\n\n{"b": "}{"}\n') == (['{"a": 1}', '{"b": "}{"}'], "")
+    assert split_json_values("") == split_json_values("  \n") == ([], "")
+    assert split_json_values('{\n  "a": 1\n}\n') == (['{\n  "a": 1\n}'], "")
+    assert split_json_values('{"a": 1} {"b"') == (['{"a": 1}'], '{"b"')
 
 
 def test_song_bodies(spark):
