@@ -11,6 +11,7 @@ from starmart.functions.utf8 import invalid_utf8_sequences, repair_invalid_utf8
 from starmart.jobs.common import log_lines, play_log, read_table, song_catalog, song_catalog_with_path, song_files
 from starmart.jobs.star import SONGPLAY_ROWS_SQL, WAREHOUSE
 from starmart.operators import star
+from starmart.operators.recordings import duplicate_songs
 from starmart.plans import ingest
 from starmart.plans.star_schema import StarWarehouse
 from starmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, TIME, USERS
@@ -69,6 +70,10 @@ def profile_json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.profile_json_keys(log_lines(spark, tables_dir))
 
 
+def trace_log_schema_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.trace_schema_versions(log_lines(spark, tables_dir))
+
+
 def infer_log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.infer_json_types(log_lines(spark, tables_dir))
 
@@ -86,15 +91,24 @@ def list_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.file_manifest(song_files(spark, tables_dir))
 
 
+def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog with delivered song files merged in by song_id."""
+    catalog = song_catalog_with_path(spark, tables_dir).select(*SONG_COLUMNS, F.col("source_path").alias("path"))
+    return ingest.merge_song_versions(catalog, song_records(song_files(spark, tables_dir)))
+
+
 def merge_song_files_into_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert delivered song files into the catalog by song_id and rewrite the catalog table."""
-    catalog = song_catalog_with_path(spark, tables_dir).select(*SONG_COLUMNS, F.col("source_path").alias("path"))
-    records = song_records(song_files(spark, tables_dir))
-    merged = ingest.merge_song_versions(catalog, records)
+    merged = merged_catalog(spark, tables_dir)
     tbl.create_namespaces(spark, ["staging_tables"])
     return tbl.overwrite_table(tbl.sorted_by(merged, ["song_id"]), "staging_tables.song_catalog")
 
 
+def find_duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs of the merged catalog that are one recording under several ids."""
+    return duplicate_songs(merged_catalog(spark, tables_dir))
+
+
 def upsert_users_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the saved users dimension with listeners' plays; replaces the stored users table."""
     merged = ingest.merge_user_versions(read_table(spark, tables_dir, "user_snapshot"), play_log(spark, tables_dir))
@@ -119,6 +133,15 @@ def resume_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.resume_ingest(spark, log_lines(spark, tables_dir), read_table(spark, tables_dir, "ingest_ledger"), name)
 
 
+def load_checked_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the plays of each newly arrived log file to the staged events, if few enough of its lines are bad; returns the checks per file.
+
+    Each tables folder has a pair of stored tables, so a second run adds nothing.
+    """
+    name = f"staging_tables.checked_{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    return ingest.load_checked_files(spark, log_lines(spark, tables_dir), name)
+
+
 def explore_song_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, columns and types of the frame that all raw song files make when read without a declared schema."""
     texts = split_bodies(song_files(spark, tables_dir).select("body")).select(F.explode("texts").alias("line"))

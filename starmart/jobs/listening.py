@@ -104,6 +104,10 @@ def attribute_plays_to_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listening.attribute_plays_to_songs(play_log(spark, tables_dir), song_catalog(spark, tables_dir))
 
 
+def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.artist_payout_shares(play_log(spark, tables_dir), song_catalog(spark, tables_dir))
+
+
 def build_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every listener's past attributes with their periods as ``dimension_tables.user_history``."""
     versions = user_versions(read_table(spark, tables_dir, "user_snapshot"), play_log(spark, tables_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.common import log_lines, play_log, read_table, song_catalog, song_catalog_with_path, song_files
 from starmart.functions.calendar import epoch_ms_to_timestamp
-from starmart.operators import checks, star
+from starmart.operators import checks, dependencies, star
 from starmart.operators.joins import join_on
 from starmart.operators.reports import churned_users
 from starmart.operators.staging import stage_events as _stage_events
@@ -273,6 +273,15 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.check_primary_key(_dims(spark, tables_dir), PK_COLUMNS)
 
 
+def explain_repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns determine which in the dimensions; ``dimension_tables.repeated_keys`` gets the columns in which rows of one key differ."""
+    dims = _dims(spark, tables_dir)
+    repeated = [dependencies.repeated_key_columns(dims[n], key).select(F.lit(n).alias("table_name"), "*") for n, key in PK_COLUMNS.items()]
+    tbl.create_namespaces(spark, ["dimension_tables"])
+    tbl.overwrite_table(reduce(DataFrame.unionByName, repeated), "dimension_tables.repeated_keys")
+    return dependencies.explain_columns(spark, dims)
+
+
 def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the staged and output tables against their expected relations."""
     log, songs = play_log(spark, tables_dir), song_catalog(spark, tables_dir)

@@ -134,12 +134,12 @@ def normalized(df: DataFrame, column: str, out: str) -> DataFrame:
     return df.join(texts, df[column] == texts["_raw"], "left").drop("_raw")
 
 
-def attribute_plays_to_songs(log: DataFrame, songs: DataFrame) -> DataFrame:
+def attribute_plays_to_songs(log: DataFrame, songs: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
     """Each play with the one catalog song that fits it best: by title, then artist, then the nearest length, then the least ids.
 
-    Plays that agree in title, artist and length are decided together.
+    Plays that agree in title, artist and length are decided together. ``kept`` names further columns of the log to return.
     """
-    plays = plays_of(log).select("log_file", "line_no", "song", "artist", "length").distinct()
+    plays = plays_of(log).select("log_file", "line_no", "song", "artist", "length", *kept).distinct()
     asked: list[Column] = [F.col(c) for c in ("song", "artist", "length")]
     kinds = normalized(normalized(plays.select(*asked).distinct(), "song", "_title"), "artist", "_artist")
     catalog = catalog_titles(songs, "song_id", "artist_id", "artist_name", "duration").distinct()
@@ -152,7 +152,23 @@ def attribute_plays_to_songs(log: DataFrame, songs: DataFrame) -> DataFrame:
     best = best.select(*[c.alias(f"_{i}") for i, c in enumerate(asked)], "best")
     same = F.col("song").eqNullSafe(F.col("_0")) & F.col("artist").eqNullSafe(F.col("_1")) & F.col("length").eqNullSafe(F.col("_2"))
     return plays.join(best, same, "left").select(
-        "log_file", "line_no", "best.song_id", "best.artist_id", F.coalesce("best.matched_on", F.lit("none")).alias("matched_on")
+        "log_file", "line_no", "best.song_id", "best.artist_id", F.coalesce("best.matched_on", F.lit("none")).alias("matched_on"), *kept
+    )
+
+
+def artist_payout_shares(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each artist's share of the paid plays of a UTC month: of all plays pooled, and of each listener's plays, averaged over listeners.
+
+    Every play counts for one artist. In ``listener_share`` each listener weighs the same, however much they play.
+    """
+    paid = attribute_plays_to_songs(log.where("level = 'paid' AND ts IS NOT NULL AND userId <> ''"), songs, ("ts", "userId")).where("artist_id IS NOT NULL")
+    month, at = ["year", "month"], epoch_ms_to_timestamp("ts")
+    heard = paid.groupBy(calendar_year(at).alias("year"), calendar_month(at).alias("month"), "userId", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+    listeners = heard.groupBy(*month, "userId").agg(F.sum("n").alias("own"))
+    months = listeners.groupBy(*month).agg(F.sum("own").alias("pool"), F.count(F.lit(1)).alias("listeners"))
+    artists = heard.join(listeners, [*month, "userId"]).groupBy(*month, "artist_id").agg(F.sum("n").alias("plays"), F.sum(F.col("n") / F.col("own")).alias("shares"))
+    return artists.join(months, month).select(
+        *month, "artist_id", "plays", (F.col("plays") / F.col("pool")).alias("pooled_share"), (F.col("shares") / F.col("listeners")).alias("listener_share")
     )
 
 

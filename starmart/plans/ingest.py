@@ -4,6 +4,7 @@
 * :func:`merge_user_versions` - keep each user's latest attributes and level.
 * :func:`merge_time_dim` - add new play times to a stored time table without repeats.
 * :func:`resume_ingest` - load raw log files not yet committed in a ledger, exactly once.
+* :func:`load_checked_files` - load new log files that pass their checks, each whole or not at all.
 * :func:`export_by_month` - write the fact partitioned by year and month, replacing only the
   partitions present in the new data.
 
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import epoch_ms_to_timestamp
+from starmart.operators.staging import stage_events
 from starmart.operators.star import dim_time
 from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SONG_COLUMNS
-from starmart.sources.events import parse_log_lines
+from starmart.session import shared_dir
+from starmart.sources.events import classify_log_lines, earliest_delivery, parse_log_lines
 from starmart.sources import tables as tbl
 
 MERGED_SONG_COLUMNS = [
@@ -110,6 +113,36 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, ledger: DataFrame, name
     return spark.table(rows_name).join(committed(ledger).distinct(), "log_file", "left_anti").select(*EVENT_COLUMNS, "log_file", "line_no")
 
 
+def load_checked_files(spark: SparkSession, lines: DataFrame, name: str, bad_per_mille: int = 5) -> DataFrame:
+    """Add the plays of new log files to the stored table ``<name>_events``, each file whole or not at all; returns the checks per file.
+
+    A file is loaded if its bad lines and its plays without a time are at most ``bad_per_mille`` thousandths of its lines that
+    aren't blank. ``<name>_files`` holds the checks of loaded files and is published together with their rows, so a repeated run
+    or a later delivery of the same files adds nothing. Each line counts once, from its earliest delivery.
+    """
+    shared_dir(spark)
+    events_name, files_name = f"{name}_events", f"{name}_files"
+    read = classify_log_lines(earliest_delivery(lines.select("log_file", "line_no", "arrived_at", "line"))).checkpoint()
+    play = (F.col("line_status") == "ok") & (F.col("page") == "NextSong")
+    count = lambda which: F.count_if(F.coalesce(which, F.lit(False)))
+    counts = read.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("lines"), count(F.col("line_status") == "blank").alias("blank_lines"),
+        count(F.col("line_status") == "bad").alias("bad_lines"), count(play).alias("plays"), count(play & F.col("ts").isNull()).alias("untimed_plays"),
+    )
+    few_bad = 1000 * (F.col("bad_lines") + F.col("untimed_plays")) <= bad_per_mille * (F.col("lines") - F.col("blank_lines"))
+    report = counts.withColumn("loaded", few_bad).checkpoint()
+
+    plays = stage_events(read.where(play))
+    tbl.create_namespaces(spark, [name.partition(".")[0]])
+    if not tbl.open_tables(spark, [files_name]):
+        tbl.publish(spark, [tbl.write_version(report.limit(0), files_name), tbl.write_version(plays.limit(0), events_name)])
+    new = report.where("loaded").join(spark.table(files_name).select("log_file"), "log_file", "left_anti").checkpoint()
+    if not new.isEmpty():
+        rows = stage_events(read.where(play).join(new.select("log_file"), "log_file", "left_semi"))
+        tbl.publish(spark, [tbl.write_addition(rows, events_name), tbl.write_addition(new, files_name)])
+    return report
+
+
 def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write fact rows under ``path`` partitioned by UTC year and month of ``start_time``.
 

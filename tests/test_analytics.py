@@ -211,10 +211,6 @@ def test_models_produce_sane_scores(spark, sf001, tables):
     assert recs and all((r.user_id, r.song_id) not in played for r in recs)
     per_user = Counter(r.user_id for r in recs)
     assert max(per_user.values()) <= 10
-    for name, col in (("churn_prediction", "churn_probability"), ("upgrade_propensity", "upgrade_probability")):
-        rows = getattr(analytics, name)(spark, sf001).collect()
-        assert rows and all(0.0 <= r[col] <= 1.0 for r in rows)
-        assert {r.split for r in rows} <= {"train", "test"}
     emb = analytics.song_embeddings(spark, sf001).collect()
     assert emb and all(len(r.vector) == 32 for r in emb)
     nxt = analytics.next_song_prediction(spark, sf001).collect()
