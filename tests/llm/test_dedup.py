@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from starmart.llm import near_duplicates
 from starmart.llm.components import connected_components
 from starmart.llm.line_dedup import remove_repeated_lines
 from starmart.llm.near_duplicates import groups_in_tile, near_duplicate_groups, shingle_hashes
@@ -79,3 +80,13 @@ def test_tiles_and_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(1, 41)} | {50: 50, 51: 50}
+
+
+def test_chains_of_lists_are_not_compared_as_one(spark, monkeypatch):
+    lists = spark.createDataFrame([(i + k, i) for i in range(40) for k in (0, 1)] + [(100, 90), (101, 90)], "node long, value long")
+    monkeypatch.setattr(near_duplicates, "TILE_DOCS", 7)
+    blocks: dict[int, set[int]] = {}
+    for r in near_duplicates.blocks_of(lists).collect():
+        blocks.setdefault(r.block, set()).add(r.node)
+    assert max(map(len, blocks.values())) <= 3
+    assert all(any({i, i + 1} <= b for b in blocks.values()) for i in [*range(40), 100])
