@@ -7,7 +7,7 @@ look, so the length of a listener's history can't give the label away. The last
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import utc_date
-from starmart.session import shared_dir
+from starmart.session import run_dir, shared_dir
 
 DAY_MS = 86_400_000
 WEEK_MS = 7 * DAY_MS
@@ -75,8 +75,10 @@ def scored(looks: DataFrame, last_look: int, label: str, score: str) -> DataFram
         StandardScaler(inputCol="_raw", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol=label, weightCol="_weight", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(train.withColumn("_weight", weight))
-    return model.transform(looks).select(*kept, vector_to_array("probability")[1].alias(score), "split")
+    fitted = run_dir(looks.sparkSession, "outlook-model")
+    Pipeline(stages=stages).fit(train.withColumn("_weight", weight)).write().save(fitted)
+    # A model just fitted holds a training summary and with it the session, which can't be sent to tasks once a load was observed in it.
+    return PipelineModel.load(fitted).transform(looks).select(*kept, vector_to_array("probability")[1].alias(score), "split")
 
 
 def known_events(log: DataFrame) -> tuple[DataFrame, int]:

@@ -10,9 +10,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starmart.functions.text import normalize_text
 from starmart.jobs import analytics
+from starmart.operators import outlook
 
 DAY_MS = 86_400_000
 
@@ -215,3 +218,12 @@ def test_models_produce_sane_scores(spark, sf001, tables):
     assert emb and all(len(r.vector) == 32 for r in emb)
     nxt = analytics.next_song_prediction(spark, sf001).collect()
     assert nxt and 0.0 <= nxt[0].holdout_hit_rate <= 1.0
+
+
+def test_outlook_after_an_observed_load(spark):
+    spark.range(3).observe(seen := Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    numbers = {name: F.col("id") % (i + 2) * 1.0 for i, name in enumerate(outlook.FEATURES)}
+    looks = spark.range(60).select(F.col("id").cast("string").alias("user_id"), (F.col("id") % 3).alias("look"), (F.col("id") % 2 * 1.0).alias("left"), *[c.alias(n) for n, c in numbers.items()])
+    found = outlook.scored(looks, 2, "left", "chance").collect()
+    assert len(found) == 60 and all(0 < r.chance < 1 for r in found)
