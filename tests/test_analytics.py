@@ -227,3 +227,9 @@ def test_outlook_after_an_observed_load(spark):
     looks = spark.range(60).select(F.col("id").cast("string").alias("user_id"), (F.col("id") % 3).alias("look"), (F.col("id") % 2 * 1.0).alias("left"), *[c.alias(n) for n, c in numbers.items()])
     found = outlook.scored(looks, 2, "left", "chance").collect()
     assert len(found) == 60 and all(0 < r.chance < 1 for r in found)
+
+
+def test_title_keys_are_not_broadcast(spark, sf001, capsys):
+    analytics.fuzzy_title_match(spark, sf001).explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "seg" in line and "Join" in line)
+    assert "SortMergeJoin" in join
