@@ -13,11 +13,10 @@ from starmart.llm.quality_model import fit, score
 from starmart.llm.quality_rules import apply_quality_rules
 from starmart.llm.secret_scan import find_secrets
 from starmart.llm.shingle_join import shingle_groups
-from starmart.llm.source_mixing import mix, stored, with_estimated_tokens
+from starmart.llm.source_mixing import mix, stored
 from starmart.llm.term_search import search
 from starmart.llm.token_alignment import align_tokens, with_link_counts
-from starmart.llm.token_counts import token_counter, with_token_counts
-from starmart.llm.vocabulary import load_vocabulary
+from starmart.llm.token_counts import with_token_counts
 
 # How a training mix weighs long texts against shorter ones, and English against each other language.
 MIX_LEVELS = ["domain", "lang", "source"]
@@ -63,7 +62,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for a mix as large as the corpus in tokens, in up to three epochs, with domain, language and source."""
     docs = with_domain(documents(spark, tables_dir)).select("doc_id", "text", *MIX_LEVELS)
-    counted = with_estimated_tokens(docs, MIX_LEVELS, token_counter(load_vocabulary())).drop("text")
+    counted = stored(with_token_counts(docs).drop("text"), "counted-documents")  # read more than once
     return mix(counted, MIX_LEVELS, MIX_WEIGHTS, F.col("n_tokens"), epochs=3)
 
 

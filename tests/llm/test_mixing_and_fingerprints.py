@@ -41,6 +41,11 @@ def test_documents_are_mixed_by_tokens(spark, sf001):
     assert len(by_lang) == 4 and all(r.off == pytest.approx(1, abs=0.02) for r in by_lang)
 
 
+def test_mixed_documents_have_their_own_token_counts(spark, sf001):
+    counted = count_document_tokens(spark, sf001).select("doc_id", F.col("n_tokens").alias("exact"))
+    assert mix_documents(spark, sf001).join(counted, "doc_id").where("n_tokens != exact").isEmpty()
+
+
 def test_estimates_of_odd_rows(spark):
     rows = [(1, None, "en"), (2, "", "en"), (3, "é a", None), (4, "a b", None), (4, "a b", "de"), (None, "x", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
