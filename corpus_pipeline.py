@@ -14,9 +14,8 @@ from starmart.llm.jobs import MIX_LEVELS, MIX_WEIGHTS, documents, with_domain
 from starmart.llm.line_dedup import remove_repeated_lines
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.quality_rules import apply_quality_rules
-from starmart.llm.source_mixing import mix, with_estimated_tokens
-from starmart.llm.token_counts import token_counter
-from starmart.llm.vocabulary import load_vocabulary
+from starmart.llm.source_mixing import mix, stored
+from starmart.llm.token_counts import with_token_counts
 from starmart.session import run_dir
 
 
@@ -38,7 +37,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """About four fifths of all tokens, drawn to the target weights. No document comes twice."""
-    counted = with_estimated_tokens(with_domain(docs), MIX_LEVELS, token_counter(load_vocabulary()))
+    counted = stored(with_token_counts(with_domain(docs)), "counted-documents")  # read more than once
     return mix(counted, MIX_LEVELS, MIX_WEIGHTS, F.col("n_tokens"), total_share=0.8).select(*docs.columns)
 
 
