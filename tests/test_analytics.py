@@ -229,6 +229,15 @@ def test_outlook_after_an_observed_load(spark):
     assert len(found) == 60 and all(0 < r.chance < 1 for r in found)
 
 
+def test_upgrades_after_an_observed_load(spark):
+    spark.range(3).observe(seen := Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # A made-up log: all play daily, and every other listener has paid since the fifth week.
+    log = spark.range(60 * 40).selectExpr("'a' AS log_file", "int(id) AS line_no", "string(id % 60) AS userId", "1 AS sessionId", "id div 60 * 86400000L AS ts", "'NextSong' AS page", "IF(id % 2 = 0 AND id div 60 > 32, 'paid', 'free') AS level")
+    found = outlook.upgrade_propensity(log).collect()
+    assert {r.upgraded for r in found} == {0, 1, None} and all(0 < r.upgrade_probability < 1 for r in found)
+
+
 def test_title_keys_are_not_broadcast(spark, sf001, capsys):
     analytics.fuzzy_title_match(spark, sf001).explain()
     join = next(line for line in capsys.readouterr().out.splitlines() if "seg" in line and "Join" in line)
