@@ -7,15 +7,15 @@ look, so the length of a listener's history can't give the label away. The last
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import utc_date
-from starmart.session import run_dir, shared_dir
+from starmart.session import shared_dir
 
 DAY_MS = 86_400_000
 WEEK_MS = 7 * DAY_MS
@@ -70,15 +70,12 @@ def scored(looks: DataFrame, last_look: int, label: str, score: str) -> DataFram
     if share in (None, 0.0, 1.0):
         return looks.select(*kept, F.lit(0.5 if share is None else share).alias(score), "split")
     weight = F.when(F.col(label) == 1, 0.5 / share).otherwise(0.5 / (1 - share))
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol=label, weightCol="_weight", maxIter=50, regParam=0.01),
-    ]
-    fitted = run_dir(looks.sparkSession, "outlook-model")
-    Pipeline(stages=stages).fit(train.withColumn("_weight", weight)).write().save(fitted)
-    # A model just fitted holds a training summary and with it the session, which can't be sent to tasks once a load was observed in it.
-    return PipelineModel.load(fitted).transform(looks).select(*kept, vector_to_array("probability")[1].alias(score), "split")
+    vectors = train.select(array_to_vector(F.array(*FEATURES)).alias("features"), label, weight.alias("weight"))
+    model = LogisticRegression(labelCol=label, weightCol="weight", maxIter=50, regParam=0.01).fit(vectors)  # scales the features itself
+    # Scored from the coefficients: a fitted model holds its session, which can't always be sent to tasks.
+    terms = [F.lit(float(c)) * F.col(name) for c, name in zip(model.coefficients, FEATURES)]
+    odds = reduce(Column.__add__, terms, F.lit(float(model.intercept)))
+    return looks.select(*kept, (1 / (1 + F.exp(-odds))).alias(score), "split")
 
 
 def known_events(log: DataFrame) -> tuple[DataFrame, int]:

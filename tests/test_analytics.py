@@ -238,6 +238,11 @@ def test_upgrades_after_an_observed_load(spark):
     assert {r.upgraded for r in found} == {0, 1, None} and all(0 < r.upgrade_probability < 1 for r in found)
 
 
+def test_no_model_is_sent_to_tasks(spark, sf001, capsys):
+    analytics.upgrade_propensity(spark, sf001).explain()
+    assert "UDF" not in capsys.readouterr().out
+
+
 def test_title_keys_are_not_broadcast(spark, sf001, capsys):
     analytics.fuzzy_title_match(spark, sf001).explain()
     join = next(line for line in capsys.readouterr().out.splitlines() if "seg" in line and "Join" in line)
