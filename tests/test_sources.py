@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from starmart.functions.json import _plain_object
 from starmart.functions.utf8 import invalid_utf8_sequences, repair_invalid_utf8
-from starmart.schemas import EVENT_FIELDS, SONG_COLUMNS
+from starmart.jobs.common import log_lines, song_catalog
+from starmart.operators import star
+from starmart.schemas import EVENT_FIELDS, EVENT_SCHEMA, SONG_COLUMNS
 from starmart.sources import events as ev
 from starmart.sources.files import infer_json_types, list_source_files, profile_json_keys
 from starmart.sources.songs import load_song_catalog, song_records, split_json_values
@@ -230,3 +234,22 @@ def test_event_log_tree(spark, tmp_path):
     (tmp_path / "2026" / "b.json").write_text('{"userId": "40", "page": "Home", "ts": 2}\n')
     rows = ev.scan_event_logs(spark, str(tmp_path)).collect()
     assert sorted(r.userId for r in rows) == ["39", "40"]
+
+
+def test_parsed_lines_are_not_broadcast(spark, sf001, capsys):
+    star.songplay_rows(ev.parse_log_lines(log_lines(spark, sf001)), song_catalog(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_plain_objects_are_checked_by_their_schema(spark):
+    plain = re.compile(_plain_object(EVENT_SCHEMA, ("userId",)))
+    schemas = {
+        "OBJECT<abVariant: STRING, length: DECIMAL(8,5), status: BIGINT, ts: BIGINT, userId: BIGINT>": True,
+        "OBJECT<artist: VOID, ts: VOID>": True,
+        "OBJECT<ts: STRING>": False,
+        "OBJECT<ts: DECIMAL(1,0)>": False,
+        "OBJECT<artist: BIGINT, ts: BIGINT>": False,
+        "OBJECT<more: OBJECT<artist: STRING>>": False,
+    }
+    assert {s: bool(plain.search(s)) for s in schemas} == schemas
