@@ -16,6 +16,7 @@ from starmart.jobs.common import log_lines, play_log, read_table, song_catalog,
 from starmart.operators import checks
 from starmart.operators.audience import draw_panel
 from starmart.plans.erasure import erase_rows
+from starmart.schemas import SONGPLAYS
 from starmart.sources import tables as tbl
 from starmart.sources.events import parse_log_lines
 from starmart.sources.songs import split_json_values
@@ -36,6 +37,18 @@ def test_loads_at_once_keep_all_rows(spark):
     assert [spark.table(f"{name}_{i}").count() for i in range(2, 13, 2)] == [2, 4, 6, 8, 10, 12]
 
 
+def test_bucketed_writes_spread_a_large_part(spark):
+    plays = spark.range(0, 300_000, 1, 1).selectExpr("id AS songplay_id", "id AS start_time", "string(xxhash64(id)) AS user_id", "'free' AS level", "string(xxhash64(id, 1)) AS song_id", "'A' AS artist_id", "1 AS session_id", "'' AS location", "'' AS user_agent")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        version = tbl.write_spec_version(plays, SONGPLAYS, name_())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stored = tbl.read_version(spark, version)
+    assert stored.count() == 300_000
+    assert len({Path(f).name.split("-")[1] for f in stored.inputFiles()}) > 1  # tasks that wrote
+
+
 def test_dropped_tables_stay_away(spark):
     name = name_()
     namespace = name.partition(".")[0]
