@@ -81,7 +81,8 @@ def scored(looks: DataFrame, last_look: int, label: str, score: str) -> DataFram
 def known_events(log: DataFrame) -> tuple[DataFrame, int]:
     """Events with a listener and a time, and the moment after the last of them."""
     shared_dir(log.sparkSession)
-    events = log.where("userId <> '' AND ts IS NOT NULL").select("log_file", "line_no", "userId", "sessionId", "ts", "page", "level").distinct()
+    events = log.where("userId <> '' AND ts IS NOT NULL").select("log_file", "line_no", "userId", "sessionId", "ts", "page", "level")
+    events = events.repartition("log_file", "line_no").distinct()  # dealt out first, so that no task holds all rows of a large file
     return events, (log.where("userId <> ''").agg(F.max("ts")).first()[0] or 0) + 1
 
 
