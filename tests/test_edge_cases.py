@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_columns, epoch_ms_to_timestamp
-from starmart.operators import star
+from starmart.operators import outlook, star
 from starmart.operators.joins import join_on
 from starmart.operators.ordered import previous_value
+from starmart.operators.quality import dedupe_play_log
 from starmart.operators.staging import stage_events
-from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SONG_SCHEMA
+from starmart.schemas import EVENT_COLUMNS, EVENT_SCHEMA, LOG_LINE_SCHEMA, SONG_SCHEMA
+from starmart.sources.events import earliest_delivery
 
 # (ts, hour, day, week, month, year, weekday) worked out with Python's datetime in UTC.
 CALENDAR_CASES = [
@@ -158,3 +160,20 @@ def test_dimension_builders_keep_text_exactly(spark):
 def test_time_dim_one_row_per_millisecond(spark, n):
     log = spark.createDataFrame([_event("NextSong", "x", ts=5)] * n + [_event("NextSong", "x", ts=None)], EVENT_SCHEMA)
     assert star.dim_time(log).collect() == [(5, 0, 1, 1, 1, 1970, 3)]
+
+
+@pytest.mark.parametrize("once", [dedupe_play_log, lambda log: outlook.known_events(log)[0]])
+def test_events_are_dealt_out_before_copies_are_dropped(spark, capsys, once):
+    row = {"userId": "7", "ts": 5, "page": "NextSong", "level": "free", "log_file": "a.json"}  # made up for this test
+    schema = EVENT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ").replace(",", ", ") + ", log_file string, line_no int"
+    log = spark.createDataFrame([row | {"line_no": n} for n in (1, 1, 2)], schema)
+    assert sorted(r.line_no for r in once(log).collect()) == [1, 2]
+    once(log).explain()
+    above, _, below = capsys.readouterr().out.partition("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_lines_are_dealt_out_before_the_earliest_is_taken(spark, capsys):
+    earliest_delivery(spark.createDataFrame([], LOG_LINE_SCHEMA)).explain()
+    above, _, below = capsys.readouterr().out.partition("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
