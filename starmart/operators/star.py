@@ -45,7 +45,8 @@ def play_song_pairs(
 
     ``plays`` are staged events or raw log rows that are already plays; ``songs`` is the staged
     catalog. NULL on either side of a match field never matches. The song-side columns are
-    renamed ``_m_<field>`` for the join and dropped afterwards.
+    renamed ``_m_<field>`` for the join and dropped afterwards. Each task looks its plays up among
+    its share of the songs: sorting them instead would gather all plays of a very common title first.
     """
     if play_columns is None:
         play_columns = plays.columns
@@ -56,7 +57,7 @@ def play_song_pairs(
     right = catalog_songs(songs, right_cols).select(
         *[F.col(s).alias(f"_m_{s}") for _, s in match],
         *[F.col(c) for c in song_columns],
-    )
+    ).hint("shuffle_hash")
     joined = join_on(left, right, play_keys, [f"_m_{s}" for _, s in match], "inner")
     return joined.select(*play_columns, *song_columns)
 

@@ -187,9 +187,12 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     return read_version(df.sparkSession, version)
 
 
-def evened_out(df: DataFrame) -> DataFrame:
-    """The same rows in partitions of moderate size: a bucketed write sorts each, and a part of a well-packed file can be large."""
-    return df.hint("rebalance")
+def evened_out(df: DataFrame, *columns: str) -> DataFrame:
+    """The same rows in partitions of moderate size: a bucketed write sorts each, and a part of a well-packed file can be large.
+
+    Rows are dealt out by the values of ``columns``. Dealt out in turn, they would be sorted first, wherever they come from.
+    """
+    return df.hint("rebalance", *columns)
 
 
 def write_like(df: DataFrame, name: str, table: dict, change: str) -> dict[str, str]:
@@ -197,7 +200,7 @@ def write_like(df: DataFrame, name: str, table: dict, change: str) -> dict[str,
     if not table["layout"]:
         return write_version(df, name, change=change)
     keys, order = ([c.strip() for c in part.partition(")")[0].split(",")] for part in table["layout"].split("(")[1:])
-    return write_version(evened_out(df), name, keys, order, int(table["layout"].split()[-2]), change)
+    return write_version(evened_out(df, *keys, *order), name, keys, order, int(table["layout"].split()[-2]), change)
 
 
 def write_addition(df: DataFrame, name: str, columns: T.StructType | None = None) -> dict[str, str]:
@@ -230,7 +233,7 @@ def write_spec_version(df: DataFrame, spec: TableSpec, name: str, observed: Obse
     cannot concentrate the write in a single task.
     """
     df = conform(df, spec)
-    df = evened_out(df) if spec.bucket_by else sorted_by(df, list(spec.sort_by)) if spec.sort_by else df
+    df = evened_out(df, *spec.bucket_by, *spec.sort_by) if spec.bucket_by else sorted_by(df, list(spec.sort_by)) if spec.sort_by else df
     if observed is not None:
         df = df.observe(observed, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required])
     return write_version(df, name, spec.bucket_by, spec.sort_by, spec.buckets if spec.bucket_by else 0)

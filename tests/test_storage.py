@@ -15,6 +15,7 @@ from starmart.jobs import audience, ingest, star
 from starmart.jobs.common import log_lines, play_log, read_table, song_catalog, song_files
 from starmart.operators import checks
 from starmart.operators.audience import draw_panel
+from starmart.operators.star import build_songplays
 from starmart.plans.erasure import erase_rows
 from starmart.schemas import SONGPLAYS
 from starmart.sources import tables as tbl
@@ -49,6 +50,15 @@ def test_bucketed_writes_spread_a_large_part(spark):
     assert len({Path(f).name.split("-")[1] for f in stored.inputFiles()}) > 1  # tasks that wrote
 
 
+def test_plays_are_not_sorted_on_their_way_to_the_fact(spark):
+    log = spark.createDataFrame([("NextSong", "A", 5, "1", "free", 1, "x", "y")] * 3, "page string, song string, ts bigint, userId string, level string, sessionId int, location string, userAgent string")
+    songs = spark.createDataFrame([("A", "S1", "R1"), ("A", "S2", "R1"), (None, "S3", "R2")], "title string, song_id string, artist_id string")
+    fact = tbl.evened_out(build_songplays(log, songs), "user_id", "start_time")
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "RoundRobin" not in plan  # the last sorts rows before it deals them out
+    assert Counter(r["song_id"] for r in fact.collect()) == {"S1": 3, "S2": 3}
+
+
 def test_dropped_tables_stay_away(spark):
     name = name_()
     namespace = name.partition(".")[0]
