@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks, star
-from starmart.operators.staging import stage_events
+from starmart.operators.staging import filter_song_plays, stage_events
 from starmart.schemas import (
     ARTISTS,
     EVENT_COLUMNS,
@@ -121,17 +121,19 @@ def append_star_schema(
     tbl.open_tables(spark, [wh.name(s) for s in OUTPUTS])
     columns = spark.table(fact).schema
     start = spark.table(fact).agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0))).first()[0]
-    plays = new_log.select(*EVENT_COLUMNS, *[c.alias(n) for n, c in extra.items()])
+    plays = filter_song_plays(new_log).select(*EVENT_COLUMNS, *[c.alias(n) for n, c in extra.items()])
+    arrived = tbl.write_version(plays, f"{wh.prefix}{STAGED_EVENTS.namespace}.arrived_plays")  # raw lines are parsed once for all three
+    plays = tbl.read_version(spark, arrived)
     added = star.number_rows(star.songplay_rows(plays, songs, extra=list(extra)), start)
     for field in added.schema.fields:
         columns = columns if field.name in columns.names else columns.add(field)
-    staged = stage_events(new_log)
     versions = [
         tbl.write_addition(added, fact, columns),
-        tbl.write_addition(star.dim_users(staged), wh.name(USERS)),
-        tbl.write_addition(star.dim_time(staged), wh.name(TIME)),
+        tbl.write_addition(star.dim_users(plays), wh.name(USERS)),
+        tbl.write_addition(star.dim_time(plays), wh.name(TIME)),
     ]
     tbl.publish(spark, versions)
+    tbl.remove_written(spark, arrived["folder"])
     return tbl.read_version(spark, versions[0])
 
 

@@ -17,7 +17,8 @@ from starmart.operators import checks
 from starmart.operators.audience import draw_panel
 from starmart.operators.star import build_songplays
 from starmart.plans.erasure import erase_rows
-from starmart.schemas import SONGPLAYS
+from starmart.plans.star_schema import StarWarehouse, append_star_schema, store_star_schema
+from starmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, SONGPLAYS, TIME
 from starmart.sources import tables as tbl
 from starmart.sources.events import parse_log_lines
 from starmart.sources.songs import split_json_values
@@ -59,6 +60,24 @@ def test_plays_are_not_sorted_on_their_way_to_the_fact(spark):
     assert Counter(r["song_id"] for r in fact.collect()) == {"S1": 3, "S2": 3}
 
 
+def test_arrived_lines_are_parsed_once_for_all_tables(spark):
+    wh, songs = StarWarehouse("once_"), spark.createDataFrame([("A", "S1", "R1")], "title string, song_id string, artist_id string")
+    catalog = songs.select(*[F.col(f.name) if f.name in songs.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SONG_SCHEMA.fields])
+    events = lambda *times: spark.createDataFrame([{"page": "NextSong", "song": "A", "ts": t, "userId": "1", "level": "free"} for t in times], EVENT_SCHEMA)
+    store_star_schema(spark, events(1, 2), catalog, wh)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    added = append_star_schema(spark, events(3, 4, 5).mapInPandas(counted, EVENT_SCHEMA), catalog, wh)
+    assert added.count() == 3 and spark.table(wh.name(SONGPLAYS)).count() == 5 and spark.table(wh.name(TIME)).count() == 5
+    assert read.value == 3
+    assert not [p for p in Path(tbl.warehouse_dir(spark).removeprefix("file:")).glob("*.arrived_plays/*") if "once_" in str(p)]
+
+
 def test_dropped_tables_stay_away(spark):
     name = name_()
     namespace = name.partition(".")[0]
