@@ -14,7 +14,7 @@ import pytest
 from starmart.functions.text import normalize_text
 from starmart.jobs import listening as listening_jobs
 from starmart.jobs.common import play_log
-from starmart.operators.dependencies import minimal_determinants, repeated_key_columns
+from starmart.operators.dependencies import merge_rows, minimal_determinants, repeated_key_columns
 from starmart.operators.outlook import WEEK_MS, churn_prediction, upgrade_propensity
 from starmart.operators.recordings import duplicate_songs
 from starmart.plans.ingest import load_checked_files
@@ -155,3 +155,13 @@ def test_weekly_outlook_beats_a_constant(spark):
         auc = sum((y > n) + (y == n) / 2 for y in yes for n in no) / (len(yes) * len(no))
         assert auc > 0.8
         assert {r[0] for r in scores.where("split = 'score'").select(label).collect()} == {None}
+
+
+def test_determinants_of_a_table_with_a_unique_key_merge_the_other_rows(spark):
+    rows = [(i, i % 3, i % 2, None if i % 3 else i % 2) for i in range(30)]
+    columns = ["id", "a", "b", "c"]
+    assert minimal_determinants(spark.createDataFrame(rows, "id int, a int, b int, c int")) == plain_determinants(rows, columns)
+    merged = merge_rows(spark.createDataFrame(rows, "id int, a int, b int, c int"), ["a", "b"], set())
+    assert {tuple(r) for r in merged.select("a", "b", "_several_id", "_several_c").collect()} == {(a, b, True, False) for a in range(3) for b in range(2)}
+    again = merge_rows(merged, ["a"], {"id", "c"})
+    assert {tuple(r) for r in again.select("a", "_several_id", "_several_b", "_several_c").collect()} == {(0, True, True, True), (1, True, True, False), (2, True, True, False)}
