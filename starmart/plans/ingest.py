@@ -150,8 +150,8 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     Returns year, month, rows read back from the folder.
     """
     t = epoch_ms_to_timestamp("start_time")
-    out = fact.withColumn("year", F.year(t)).withColumn("month", F.month(t))
-    # No repartition by month: each task writes its own rows of every month it holds, so one
+    out = tbl.evened_out(fact, "user_id", "start_time").withColumn("year", F.year(t)).withColumn("month", F.month(t))
+    # Rows are not dealt out by month: each task sorts and writes its rows of every month it holds, so one
     # busy month does not become one task.
     (
         out.write.mode("overwrite")
